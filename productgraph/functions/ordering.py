@@ -1,0 +1,17 @@
+"""Sort orders in which NULL ranks as the largest value.
+
+Spark puts NULL first in ascending order; catalog pages treat a missing value
+as larger than any other, so ascending sorts put it last and descending sorts
+put it first.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def asc_null_largest(col) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).asc_nulls_last()
+
+
+def desc_null_largest(col) -> Column:
+    return (F.col(col) if isinstance(col, str) else col).desc_nulls_first()

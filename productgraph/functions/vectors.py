@@ -1,0 +1,21 @@
+"""Vector helpers: unit scaling and dot products as JVM expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def l2_norm(v: Column) -> Column:
+    return F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+
+
+def unit(v: Column) -> Column:
+    """``v`` scaled to unit length as doubles; NULL for a zero or missing vector."""
+    norm = l2_norm(v)
+    return F.when(norm > 0, F.transform(v, lambda x: x.cast("double") / norm))
+
+
+def dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
+                       F.lit(0.0), lambda acc, x: acc + x)
