@@ -1,15 +1,271 @@
-"""DuckDB SQL stating what some of the queries return, used to check the Spark jobs.
+"""DuckDB SQL stating what many of the queries return, used to check the Spark jobs.
 
-Each ``sql/<query>.sql`` file runs over the staged tables registered as views
-under their table names.
+The SQL runs over the staged tables registered as views under their table
+names.  It states each answer the plain way (for example a ``row_number``
+over every request), which is easy to read but not how the Spark jobs scale.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+SCORE_ROUNDS = 5
 
-SQL_DIR = Path(__file__).with_name("sql")
+# Linked tables and scores in integer cents, shared by the statements below.
+GRAPH_CTES = """
+prod AS (SELECT product_id FROM catalog_products),
+rev AS (
+    SELECT product_id, customer_id, try_strptime(review_date, '%Y-%m-%d')::DATE AS review_date,
+           rating, votes, helpful
+    FROM product_reviews WHERE product_id IN (SELECT product_id FROM prod)),
+glinks AS (SELECT DISTINCT product_id, group_name FROM group_members WHERE product_id IN (SELECT product_id FROM prod)),
+clinks AS (SELECT DISTINCT product_id, category FROM category_members WHERE product_id IN (SELECT product_id FROM prod)),
+stats AS (SELECT product_id, avg(rating) AS m, coalesce(sum(helpful), 0) AS h FROM rev GROUP BY product_id),
+intr AS (
+    SELECT p.product_id,
+           CASE WHEN s.m IS NULL THEN 0
+                ELSE CAST(round(round(pow(2.0, s.m) * log2(1 + s.h), 2) * 100) AS BIGINT) END AS i
+    FROM prod p LEFT JOIN stats s USING (product_id)),
+freq AS (
+    SELECT src, dst, count(*) AS frequency FROM copurchase_edges
+    WHERE src IN (SELECT product_id FROM prod) AND dst IN (SELECT product_id FROM prod)
+    GROUP BY src, dst),
+strong AS (SELECT src, dst, frequency FROM freq WHERE frequency >= 2),
+t0 AS (SELECT product_id, i AS t FROM intr),
+""" + "".join(f"""t{k + 1} AS (
+    SELECT x.product_id,
+           x.i + coalesce((sum(e.frequency * p.t) + sum(e.frequency)) // (2 * sum(e.frequency)), 0) AS t
+    FROM intr x LEFT JOIN strong e ON e.src = x.product_id LEFT JOIN t{k} p ON p.product_id = e.dst
+    GROUP BY x.product_id, x.i),
+""" for k in range(SCORE_ROUNDS)) + f"""scores AS (
+    SELECT x.product_id, x.i / 100.0 AS intrinsic_score, t.t / 100.0 AS total_score
+    FROM intr x JOIN t{SCORE_ROUNDS} t USING (product_id)),
+rscores AS (
+    SELECT customer_id,
+           round(sum(CASE WHEN helpful <= 0 THEN 0.0 ELSE least(5.0, log2(1 + helpful)) END), 6) AS score
+    FROM rev WHERE helpful IS NOT NULL GROUP BY customer_id),
+scored AS (
+    SELECT p.product_id, p.title, p.asin, p.avg_rating, p.salesrank, s.total_score
+    FROM catalog_products p JOIN scores s USING (product_id))
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + GRAPH_CTES + body
+
+
+LINK_GROUPS_SQL = _with("SELECT product_id, group_name FROM glinks")
+LINK_CATEGORIES_SQL = _with("SELECT product_id, category FROM clinks")
+LINK_REVIEWS_SQL = _with("SELECT * FROM rev")
+NORMALIZE_REVIEW_DATES_SQL = """
+SELECT product_id, customer_id, try_strptime(review_date, '%Y-%m-%d')::DATE AS review_date, rating, votes, helpful
+FROM product_reviews"""
+LINK_SIMILAR_SQL = _with("""
+SELECT s.product_id AS src, p.product_id AS dst
+FROM similar_links s JOIN catalog_products p ON p.asin = s.similar_asin
+WHERE s.product_id IN (SELECT product_id FROM prod)""")
+COPURCHASE_FREQUENCY_SQL = _with("SELECT src, dst, frequency FROM freq")
+STRONG_COPURCHASES_SQL = _with("SELECT src, dst, frequency FROM strong")
+ENTITY_VERTICES_SQL = """
+SELECT DISTINCT 'group' AS kind, group_name AS name FROM group_members WHERE group_name IS NOT NULL
+UNION SELECT DISTINCT 'category', category FROM category_members WHERE category IS NOT NULL
+UNION SELECT DISTINCT 'reviewer', customer_id FROM product_reviews WHERE customer_id IS NOT NULL"""
+INTRINSIC_SCORES_SQL = _with("SELECT product_id, intrinsic_score FROM scores")
+PROPAGATE_SCORES_SQL = _with("SELECT product_id, intrinsic_score, total_score FROM scores")
+REVIEWER_SCORES_SQL = _with("SELECT customer_id, score FROM rscores")
+TOP_REVIEWERS_SQL = _with("""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, customer_id) AS INTEGER) AS rank, customer_id, score
+FROM rscores ORDER BY score DESC, customer_id LIMIT 10""")
+TRENDING_PRODUCTS_SQL = _with("""
+, counts AS (
+    SELECT product_id, count(*) AS review_count FROM rev
+    WHERE review_date BETWEEN DATE '2005-06-28' AND DATE '2005-07-06' GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY c.review_count DESC, s.total_score DESC, c.product_id) AS INTEGER) AS rank,
+       c.product_id, s.asin, s.title, c.review_count, s.total_score
+FROM counts c JOIN scored s USING (product_id)
+ORDER BY c.review_count DESC, s.total_score DESC, c.product_id LIMIT 10""")
+GROUP_LEADERBOARD_SQL = _with("""
+, ranked AS (
+    SELECT g.group_name, s.product_id, s.title, s.total_score,
+           row_number() OVER (PARTITION BY g.group_name ORDER BY s.total_score DESC, s.product_id) AS rank
+    FROM glinks g JOIN scored s USING (product_id))
+SELECT group_name, CAST(rank AS INTEGER) AS rank, product_id, title, total_score FROM ranked WHERE rank <= 10""")
+REVIEWER_ACTIVITY_BY_MONTH_SQL = _with("""
+SELECT date_trunc('month', review_date)::DATE AS month, count(*) AS reviews, count(DISTINCT customer_id) AS reviewers,
+       avg(rating) AS mean_rating, sum(helpful) AS helpful_sum
+FROM rev WHERE review_date IS NOT NULL GROUP BY 1""")
+GRAPH_COUNTS_SQL = _with("""
+SELECT 'products' AS metric, (SELECT count(*) FROM catalog_products) AS value
+UNION ALL SELECT 'copurchase_edges', (SELECT count(*) FROM freq)
+UNION ALL SELECT 'strong_sources', (SELECT count(DISTINCT src) FROM strong)
+UNION ALL SELECT 'scorable_reviewers', (SELECT count(DISTINCT customer_id) FROM rev WHERE helpful IS NOT NULL)
+UNION ALL SELECT 'scored_reviewers', (SELECT count(*) FROM rscores)""")
+
+# Catalog pages: one ordered list per request, NULL largest, ties by product id.
+_PAGE_ORDER = """
+    CASE WHEN asc_ AND k <> 'title' THEN num END ASC NULLS LAST,
+    CASE WHEN NOT asc_ AND k <> 'title' THEN num END DESC NULLS FIRST,
+    CASE WHEN asc_ AND k = 'title' THEN title END ASC NULLS LAST,
+    CASE WHEN NOT asc_ AND k = 'title' THEN title END DESC NULLS FIRST,
+    product_id"""
+
+
+def _page_sql(route: str, members: str, extra: str) -> str:
+    return _with(f"""
+, req AS (
+    SELECT request_id, arg, min_rating, page, per_page,
+           CASE WHEN sort_by IN ('total_score', 'title', 'avg_rating', 'salesrank') THEN sort_by
+                ELSE 'total_score' END AS k,
+           coalesce(sort_order = 'ASC', false) AS asc_
+    FROM api_requests WHERE route = '{route}'),
+members AS ({members}),
+cand AS (
+    SELECT r.request_id, r.page, r.per_page, r.k, r.asc_, s.*,
+           CASE r.k WHEN 'total_score' THEN s.total_score WHEN 'avg_rating' THEN s.avg_rating
+                    WHEN 'salesrank' THEN CAST(s.salesrank AS DOUBLE) END AS num
+    FROM req r JOIN members m ON m.request_id = r.request_id JOIN scored s ON s.product_id = m.product_id
+    WHERE s.avg_rating >= r.min_rating),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {_PAGE_ORDER}) AS position FROM cand)
+SELECT request_id, position, product_id, title, asin, total_score, avg_rating{extra}
+FROM ranked
+WHERE page >= 1 AND position BETWEEN (page - 1) * per_page + 1 AND page * per_page""")
+
+
+_GROUP_MEMBERS = "SELECT r.request_id, g.product_id FROM req r JOIN glinks g ON g.group_name = r.arg"
+_CATEGORY_MEMBERS = "SELECT r.request_id, c.product_id FROM req r JOIN clinks c ON c.category = r.arg"
+_COMMON_MEMBERS = """
+    SELECT request_id, product_id FROM (
+        SELECT r.request_id, c.product_id, count(DISTINCT c.category) AS n, len(list_distinct(string_split(r.arg, '|'))) AS need
+        FROM req r CROSS JOIN unnest(list_distinct(string_split(r.arg, '|'))) AS u(name)
+        JOIN clinks c ON c.category = u.name
+        WHERE r.arg IS NOT NULL AND r.arg <> ''
+        GROUP BY r.request_id, c.product_id, r.arg) WHERE n = need"""
+
+BROWSE_GROUP_SQL = _page_sql("group", _GROUP_MEMBERS, "")
+BROWSE_CATEGORY_SQL = _page_sql("category", _CATEGORY_MEMBERS, ", salesrank")
+PRODUCTS_IN_ALL_CATEGORIES_SQL = _page_sql("common_products", _COMMON_MEMBERS, ", salesrank")
+
+
+def _count_sql(route: str, members: str, where: str = "") -> str:
+    return _with(f"""
+, req AS (SELECT request_id, arg, min_rating, per_page FROM api_requests WHERE route = '{route}' {where}),
+members AS ({members}),
+totals AS (
+    SELECT r.request_id, count(DISTINCT m.product_id) AS total
+    FROM req r JOIN members m ON m.request_id = r.request_id JOIN catalog_products p ON p.product_id = m.product_id
+    WHERE p.avg_rating >= r.min_rating GROUP BY r.request_id)
+SELECT r.request_id, coalesce(t.total, 0) AS total,
+       CAST(ceil(coalesce(t.total, 0) / r.per_page) AS BIGINT) AS pages
+FROM req r LEFT JOIN totals t USING (request_id)""")
+
+
+GROUP_COUNTS_SQL = _count_sql("group", _GROUP_MEMBERS)
+CATEGORY_COUNTS_SQL = _count_sql("category", _CATEGORY_MEMBERS)
+ALL_CATEGORIES_COUNT_SQL = _count_sql("common_products", _COMMON_MEMBERS, "AND arg IS NOT NULL AND arg <> ''")
+
+LIST_GROUPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY group_name) AS INTEGER) AS position, group_name
+FROM (SELECT DISTINCT group_name FROM group_members WHERE group_name IS NOT NULL)"""
+LIST_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS position, category
+FROM (SELECT DISTINCT category FROM category_members WHERE category IS NOT NULL)"""
+
+_PRODUCT_REQUESTS = """
+, preq AS (
+    SELECT r.request_id, r.sort_by, p.product_id
+    FROM api_requests r JOIN catalog_products p ON p.asin = r.arg WHERE r.route = 'product')"""
+
+LOOKUP_PRODUCTS_SQL = _with(_PRODUCT_REQUESTS + """
+SELECT q.request_id, s.product_id, s.asin, s.title, s.salesrank, s.avg_rating, s.total_score
+FROM preq q JOIN scored s USING (product_id)""")
+CATEGORIES_OF_PRODUCT_SQL = _with(_PRODUCT_REQUESTS + """
+SELECT q.request_id, c.category FROM preq q JOIN clinks c USING (product_id)""")
+SIMILAR_PRODUCTS_SQL = _with(_PRODUCT_REQUESTS + """
+, edges AS (
+    SELECT s.product_id AS src, p.product_id AS dst
+    FROM similar_links s JOIN catalog_products p ON p.asin = s.similar_asin
+    WHERE s.product_id IN (SELECT product_id FROM prod))
+SELECT q.request_id,
+       row_number() OVER (PARTITION BY q.request_id ORDER BY n.total_score DESC, n.product_id) AS rank,
+       n.asin, n.title, n.total_score
+FROM preq q JOIN edges e ON e.src = q.product_id JOIN scored n ON n.product_id = e.dst""")
+COPURCHASED_PRODUCTS_SQL = _with(_PRODUCT_REQUESTS + """
+SELECT q.request_id,
+       row_number() OVER (PARTITION BY q.request_id ORDER BY e.frequency DESC, e.dst) AS rank,
+       n.asin, n.title, e.frequency
+FROM preq q JOIN strong e ON e.src = q.product_id JOIN catalog_products n ON n.product_id = e.dst""")
+PRODUCT_REVIEWS_SORTED_SQL = _with(_PRODUCT_REQUESTS + """
+, ordered AS (
+    SELECT q.request_id, r.*,
+           CASE WHEN q.sort_by IN ('helpful_asc', 'helpful_desc', 'rating_asc', 'rating_desc', 'date_asc', 'date_desc')
+                THEN q.sort_by ELSE 'helpful_desc' END AS o
+    FROM preq q JOIN rev r USING (product_id))
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY
+           CASE WHEN o = 'helpful_asc' THEN helpful END ASC NULLS LAST,
+           CASE WHEN o = 'helpful_desc' THEN helpful END DESC NULLS FIRST,
+           CASE WHEN o = 'rating_asc' THEN rating END ASC NULLS LAST,
+           CASE WHEN o = 'rating_desc' THEN rating END DESC NULLS FIRST,
+           CASE WHEN o = 'date_asc' THEN review_date END ASC NULLS LAST,
+           CASE WHEN o = 'date_desc' THEN review_date END DESC NULLS FIRST,
+           customer_id ASC NULLS LAST, review_date ASC NULLS LAST, rating ASC NULLS LAST,
+           votes ASC NULLS LAST, helpful ASC NULLS LAST) AS rank,
+       customer_id, review_date, rating, votes, helpful
+FROM ordered""")
+
+REVIEWER_PROFILE_SQL = _with("""
+, req AS (SELECT request_id, arg AS customer_id FROM api_requests WHERE route = 'user_reviews')
+SELECT r.request_id, r.customer_id,
+       r.customer_id IS NOT NULL AND r.customer_id IN (SELECT customer_id FROM product_reviews) AS found,
+       CASE WHEN r.customer_id IN (SELECT customer_id FROM product_reviews) THEN s.score ELSE 0.0 END AS score
+FROM req r LEFT JOIN rscores s USING (customer_id)""")
+REVIEWER_TOP_REVIEWS_SQL = _with("""
+, req AS (SELECT request_id, arg AS customer_id FROM api_requests WHERE route = 'user_reviews'),
+ranked AS (
+    SELECT q.request_id, r.*, row_number() OVER (PARTITION BY q.request_id ORDER BY
+           r.helpful DESC NULLS FIRST, r.product_id, r.review_date ASC NULLS LAST, r.rating ASC NULLS LAST,
+           r.votes ASC NULLS LAST) AS rank
+    FROM req q JOIN rev r USING (customer_id))
+SELECT x.request_id, CAST(x.rank AS INTEGER) AS rank, p.asin, p.title, x.helpful, x.rating, x.review_date
+FROM ranked x JOIN catalog_products p USING (product_id) WHERE x.rank <= 10""")
+
+EMBEDDABLE_PRODUCTS_SQL = """
+SELECT product_id, asin, title FROM catalog_products
+WHERE asin IS NOT NULL AND title IS NOT NULL AND regexp_matches(title, '\\S')"""
+DEDUPE_TITLES_SQL = """
+SELECT title, arg_max(asin, product_id) AS asin, max(product_id) AS product_id
+FROM catalog_products WHERE asin IS NOT NULL AND title IS NOT NULL AND regexp_matches(title, '\\S')
+GROUP BY title"""
+
+READ_DELTA_EDGES_SQL = """
+WITH l AS (
+    SELECT file_name, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t
+    FROM raw_lines WHERE starts_with(file_name, 'edges')),
+tok AS (SELECT *, regexp_split_to_array(t, '\\s+') AS parts FROM l WHERE t <> '' AND NOT starts_with(t, '#'))
+SELECT file_name, line_no, regexp_extract(file_name, 'edges(\\d{4})', 1) AS snapshot,
+       CAST(parts[1] AS BIGINT) AS src, CAST(parts[2] AS BIGINT) AS dst
+FROM tok WHERE regexp_matches(parts[1], '^[+-]?\\d+$') AND regexp_matches(coalesce(parts[2], ''), '^[+-]?\\d+$')"""
+
+_RECORD_LINES = """
+WITH l AS (
+    SELECT file_name, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t
+    FROM raw_lines WHERE starts_with(file_name, 'catalog-delta-')),
+m AS (SELECT *, max(CASE WHEN starts_with(t, 'Id:') THEN line_no END)
+          OVER (PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS first_line FROM l),
+ids AS (SELECT file_name, line_no AS first_line,
+               CAST(nullif(regexp_extract(t, '^Id:\\s*(\\d+)', 1), '') AS BIGINT) AS product_id
+        FROM l WHERE starts_with(t, 'Id:')),
+rl AS (SELECT m.*, ids.product_id FROM m JOIN ids USING (file_name, first_line))
+"""
+CATALOG_RECORDS_SQL = _RECORD_LINES + """
+SELECT product_id, file_name, first_line, count(*) AS line_count FROM rl GROUP BY ALL"""
+REVIEW_REJECTS_SQL = _RECORD_LINES + """
+SELECT file_name, line_no, product_id, t AS line FROM rl
+WHERE contains(t, 'cutomer:') AND len(regexp_split_to_array(t, '\\s+')) < 9"""
+PARSE_DELTA_GROUPS_SQL = _RECORD_LINES + """
+SELECT product_id, arg_max(trim(split_part(substr(t, 7), ':', 1)), line_no) AS group_name
+FROM rl WHERE starts_with(t, 'group:') GROUP BY file_name, first_line, product_id"""
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> DuckDB SQL for every query stated here."""
+    return {name[:-4].lower(): sql for name, sql in globals().items()
+            if name.endswith("_SQL") and isinstance(sql, str)}

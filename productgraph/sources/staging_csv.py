@@ -31,7 +31,7 @@ STAGING_TABLES = {
 }
 
 _OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TOKEN, "emptyValue": '""',
+    "header": "true", "quote": '"', "escape": '"', "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
 }
 
