@@ -73,12 +73,11 @@ def fill_forward(df: DataFrame, group_cols: Sequence[str], order_col: str, marke
                  name: str) -> DataFrame:
     """Carry the last non-NULL ``marker`` (in ``order_col`` order) forward within each group.
 
-    ``marker`` must be ascending in ``order_col`` where it is set (for example
-    the line number of each record's first line), so the carried value is a
-    running maximum.  Rows are range-partitioned on (group, order), each
-    partition takes a running maximum locally, and the last marker of every
-    earlier partition of the group fills the rows before the partition's own
-    first marker.  No group is ever gathered into one task.
+    ``order_col`` may be any orderable column, a struct included, and should
+    be unique within a group.  Rows are range-partitioned on (group, order),
+    each partition fills locally, and the last marker of the nearest earlier
+    partition of the group fills the rows before the partition's own first
+    marker.  No group is ever gathered into one task.
     """
     group_cols = list(group_cols)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + [F.col(order_col).asc()]
@@ -88,12 +87,13 @@ def fill_forward(df: DataFrame, group_cols: Sequence[str], order_col: str, marke
     parted = reliable_checkpoint(parted)
     local_w = (Window.partitionBy("_part", *group_cols).orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, 0))
-    local = parted.withColumn("_local", F.max(marker).over(local_w))
+    local = parted.withColumn("_local", F.last(marker, ignorenulls=True).over(local_w))
     aliases = {c: f"_g{i}" for i, c in enumerate(group_cols)}
-    last = parted.groupBy("_part", *group_cols).agg(F.max(marker).alias("_last"))
+    last = parted.groupBy("_part", *group_cols).agg(
+        F.max_by(marker, F.when(F.col(marker).isNotNull(), F.col(order_col))).alias("_last"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(F.col("_part").alias("_cpart"), *[F.col(c).alias(a) for c, a in aliases.items()],
-                        F.max("_last").over(earlier).alias("_carry"))
+                        F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     cond = [local["_part"] == carry["_cpart"]] + [local[c].eqNullSafe(carry[a]) for c, a in aliases.items()]
     return (local.join(carry, cond, "left")
             .withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))

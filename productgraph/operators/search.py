@@ -13,13 +13,13 @@ groups, plus a templated sentence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from productgraph.functions.fuzzy import token_sort_key, token_sort_score
 from productgraph.functions.text import clean_text, remove_stop_words
-from productgraph.operators.ranking import top_k_within
+from productgraph.operators.ranking import fill_forward, top_k_within
 from productgraph.operators.vector_search import nearest_by_dot
 
 FUZZY_LIMIT = 15
@@ -71,18 +71,20 @@ def resolve_categories(fuzzy: DataFrame) -> DataFrame:
 def next_selection(searches: DataFrame, selections: DataFrame) -> DataFrame:
     """Pair each search request with the selection request that follows it most closely in time.
 
-    Both tables carry request_id and requested_at; ties go to the lower
-    request id.  A search with no later selection gets none.  Done as one
-    sort of the union: each search takes the next selection after it, found
-    with a running minimum from the end.
+    Both tables carry request_id and requested_at; a selection at the same
+    instant counts as following, and ties go to the lower request id.  A
+    search with no later selection gets none.  This is an as-of join: the
+    union is scanned from the latest instant backwards and every search takes
+    the last selection seen, with a distributed fill (no single-task window).
     """
-    s = searches.select("request_id", "requested_at", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_sel"))
+    micros = F.unix_micros(F.col("requested_at"))
+    s = searches.select("request_id", "requested_at", F.lit(1).alias("_kind"),
+                        F.lit(None).cast("long").alias("_sel"))
     c = selections.select("request_id", "requested_at", F.lit(0).alias("_kind"), F.col("request_id").alias("_sel"))
-    # At equal timestamps a selection counts as following the search.
-    w = (Window.orderBy(F.col("requested_at").desc(), F.col("_kind").asc(), F.col("request_id").desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    both = s.unionByName(c).withColumn("_next", F.last("_sel", ignorenulls=True).over(w))
-    return both.where(F.col("_kind") == 1).select("request_id", F.col("_next").alias("selection_id"))
+    both = s.unionByName(c).withColumn("_ord", F.struct((-micros).alias("t"), F.col("_kind").alias("k"),
+                                                        (-F.col("request_id")).alias("r")))
+    filled = fill_forward(both, [], "_ord", "_sel", "selection_id")
+    return filled.where(F.col("_kind") == 1).select("request_id", "selection_id")
 
 
 def suggest_categories(fuzzy: DataFrame, pairing: DataFrame, selections: DataFrame) -> DataFrame:
