@@ -264,6 +264,48 @@ PARSE_DELTA_GROUPS_SQL = _RECORD_LINES + """
 SELECT product_id, arg_max(trim(split_part(substr(t, 7), ':', 1)), line_no) AS group_name
 FROM rl WHERE starts_with(t, 'group:') GROUP BY file_name, first_line, product_id"""
 
+PARSE_DELTA_CATEGORIES_SQL = _RECORD_LINES + """,
+lv AS (SELECT product_id, unnest(string_split(substr(t, 2), '|')) AS level FROM rl WHERE starts_with(t, '|'))
+SELECT DISTINCT product_id, regexp_replace(split_part(level, '[', 1), '^\\s+|\\s+$', '', 'g') AS category
+FROM lv WHERE contains(level, '[') AND regexp_replace(split_part(level, '[', 1), '^\\s+|\\s+$', '', 'g') <> ''"""
+PARSE_DELTA_SIMILAR_SQL = _RECORD_LINES + """,
+sim AS (SELECT product_id, arg_max(t, line_no) AS t FROM rl WHERE starts_with(t, 'similar:')
+        GROUP BY file_name, first_line, product_id),
+tok AS (SELECT product_id,
+               regexp_split_to_array(regexp_replace(substr(t, 9), '^\\s+|\\s+$', '', 'g'), '\\s+') AS parts
+        FROM sim),
+pos AS (SELECT product_id, parts, unnest(generate_series(2, len(parts))) AS i FROM tok)
+SELECT product_id, CAST(i - 1 AS INTEGER) AS position, parts[i] AS similar_asin FROM pos WHERE parts[i] <> ''"""
+PARSE_DELTA_REVIEWS_SQL = _RECORD_LINES + """,
+tok AS (SELECT product_id, line_no, file_name, regexp_split_to_array(t, '\\s+') AS parts
+        FROM rl WHERE contains(t, 'cutomer:'))
+SELECT product_id, line_no, file_name, parts[3] AS customer_id,
+       try_strptime(parts[1], '%Y-%m-%d')::DATE AS review_date,
+       CASE WHEN regexp_matches(parts[5], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[5] AS INTEGER) END AS rating,
+       CASE WHEN regexp_matches(parts[7], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[7] AS INTEGER) END AS votes,
+       CASE WHEN regexp_matches(parts[9], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[9] AS INTEGER) END AS helpful
+FROM tok WHERE len(parts) >= 9"""
+LOAD_DELTA_CATALOG_SQL = _RECORD_LINES + """,
+last AS (
+    SELECT product_id,
+           arg_max(t, line_no) FILTER (WHERE starts_with(t, 'ASIN:')) AS asin_line,
+           arg_max(t, line_no) FILTER (WHERE starts_with(t, 'title:')) AS title_line,
+           arg_max(t, line_no) FILTER (WHERE starts_with(t, 'salesrank:')) AS rank_line,
+           arg_max(t, line_no) FILTER (WHERE contains(t, 'avg rating:')) AS rating_line
+    FROM rl GROUP BY file_name, first_line, product_id),
+vals AS (
+    SELECT product_id,
+           regexp_replace(substr(asin_line, 6), '^\\s+|\\s+$', '', 'g') AS asin,
+           regexp_replace(substr(title_line, 7), '^\\s+|\\s+$', '', 'g') AS title,
+           regexp_replace(substr(rank_line, 11), '^\\s+|\\s+$', '', 'g') AS rank_text,
+           regexp_extract(rating_line, 'avg rating:\\s*(\\S+)', 1) AS rating_text
+    FROM last)
+SELECT product_id, asin, coalesce(title, '') AS title,
+       CASE WHEN regexp_matches(rank_text, '^[+-]?\\d{1,18}$') THEN TRY_CAST(rank_text AS BIGINT) END AS salesrank,
+       coalesce(CASE WHEN regexp_matches(rating_text, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+                     THEN TRY_CAST(rating_text AS DOUBLE) END, 0.0) AS avg_rating
+FROM vals"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
