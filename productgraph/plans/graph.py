@@ -6,24 +6,34 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from productgraph import schemas
 from productgraph.operators import graph as g
 from productgraph.operators import scoring
-from productgraph.sources.tables import CatalogTables, load_catalog_tables
+from productgraph.session import job_dir
+from productgraph.sources.storage import input_fingerprint, materialized
+from productgraph.sources.tables import CatalogTables, load_catalog_tables, table_path
+
+# Inputs the product scores depend on.
+SCORE_INPUTS = ("catalog_products", "product_reviews", "copurchase_edges")
 
 
 class CatalogGraph:
     """Vertices, checked edges and scores derived from ``CatalogTables``.
 
     Each property is a lazy DataFrame; ``scores`` runs the iterative scoring
-    (with checkpoints) the first time it is used.
+    (with checkpoints) the first time it is used.  A graph read from a folder
+    stores its product scores once per snapshot of the score inputs (keyed by
+    a digest of their files), so every job over the same tables reuses one
+    scoring run instead of repeating it.
     """
 
-    def __init__(self, tables: CatalogTables):
+    def __init__(self, tables: CatalogTables, tables_dir: str | None = None):
         self.tables = tables
+        self.tables_dir = tables_dir
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str) -> "CatalogGraph":
-        return cls(load_catalog_tables(spark, tables_dir))
+        return cls(load_catalog_tables(spark, tables_dir), tables_dir)
 
     @property
     def products(self) -> DataFrame:
@@ -53,9 +63,17 @@ class CatalogGraph:
     def strong_edges(self) -> DataFrame:
         return g.strong_copurchases(self.copurchase_weights)
 
+    def _computed_scores(self) -> DataFrame:
+        return scoring.product_scores(self.products, self.review_edges, self.strong_edges)
+
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.product_scores(self.products, self.review_edges, self.strong_edges)
+        if self.tables_dir is None:
+            return self._computed_scores()
+        spark = self.products.sparkSession
+        digest = input_fingerprint(spark, [table_path(self.tables_dir, t) for t in SCORE_INPUTS])
+        path = f"{job_dir(spark, 'product_scores', self.tables_dir)}/{digest}"
+        return materialized(spark, path, self._computed_scores, ["product_id"], schemas.PRODUCT_SCORES)
 
     @cached_property
     def reviewer_scores(self) -> DataFrame:

@@ -10,7 +10,9 @@ complete version in force and a rerun simply writes it again.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,3 +65,35 @@ def latest_version(spark: SparkSession, root: str, parts: list[str], below: int
 
 def version_path(root: str, version: int, part: str) -> str:
     return f"{root.rstrip('/')}/v={version:06d}/{part}"
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Digest of every file under ``paths``: name, length and modification time.
+
+    Only file metadata is listed (on the driver, as any read does); a changed,
+    added or removed file gives a new digest.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        entries = []
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update(f"{path}:{len(entries)}\n".encode("utf-8"))
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, path: str, build: Callable[[], DataFrame], key: list[str] | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """The table stored at ``path``, building and storing it first unless a complete copy exists.
+
+    A stopped build leaves no ``_SUCCESS`` marker, so the next call builds again.
+    """
+    if not is_complete(spark, path):
+        write_keyed(build(), path, key)
+    return read_stored(spark, path, schema)

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from productgraph import schemas
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)
