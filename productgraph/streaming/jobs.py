@@ -1,13 +1,13 @@
 """Streaming aggregates with checkpointed progress and restart-safe results.
 
-Each job reads a staged table as a file stream, aggregates in ``update`` mode
-(only keys touched by a micro-batch are emitted), and upserts those rows into
-a result table versioned by batch id: batch ``e`` writes version ``e`` as the
-previous complete version with its keys replaced.  Offsets and aggregate state
-live in the checkpoint folder, so a restart resumes where it stopped; a batch
-replayed after a crash rewrites the same version from the same inputs, so no
-row is lost or counted twice.  The final answer is the latest complete
-version.
+Each job reads a staged table as a file stream and aggregates in ``update``
+mode, so a micro-batch emits only the keys it touched, each with its full
+running value.  Those rows are logged under the batch id (``batch=<e>``), so
+a batch costs what it changed, never a rewrite of the whole result.  Offsets
+and aggregate state live in the checkpoint folder, so a restart resumes where
+it stopped; a batch replayed after a crash overwrites its own folder with the
+same rows, so nothing is lost or counted twice.  The answer is the row of the
+newest batch for every key.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from productgraph import schemas
 from productgraph.functions.dates import parse_review_date
 from productgraph.operators.graph import product_ids
 from productgraph.operators.ranking import top_k_within
 from productgraph.session import job_dir
-from productgraph.sources.storage import latest_version, read_stored, version_path, write_keyed
+from productgraph.sources.storage import path_exists
 from productgraph.sources.tables import read_table
 
 MAX_FILES_PER_TRIGGER = 100
@@ -39,30 +40,29 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
 
 
-def _upsert(root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def _record_changes(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, root, ["result"], below=epoch)
-        merged = batch
-        if previous is not None:
-            old = read_stored(spark, version_path(root, previous, "result"))
-            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        write_keyed(merged, version_path(root, epoch, "result"), keys)
+        # Only the keys this micro-batch touched, under its own batch id; a replay overwrites the same folder.
+        batch.write.mode("overwrite").parquet(f"{root}/batch={epoch}")
     return write
 
 
 def run_to_completion(aggregated: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Process all available input, then return the latest complete result version."""
+    """Process all available input, then return the newest row of every key."""
     spark = aggregated.sparkSession
+    changes = f"{root}/changes"
     query = (aggregated.writeStream.outputMode("update")
-             .foreachBatch(_upsert(f"{root}/versions", keys))
+             .foreachBatch(_record_changes(changes))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    version = latest_version(spark, f"{root}/versions", ["result"])
-    if version is None:
+    if not path_exists(spark, changes):
         return spark.createDataFrame([], aggregated.schema)
-    return read_stored(spark, version_path(f"{root}/versions", version, "result"))
+    values = [c for c in aggregated.columns if c not in keys]
+    logged_schema = T.StructType(aggregated.schema.fields + [T.StructField("batch", T.LongType())])
+    logged = spark.read.schema(logged_schema).parquet(changes)
+    newest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def _linked_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

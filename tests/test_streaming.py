@@ -39,3 +39,20 @@ def test_trending_daily(spark, small_dir, tmp_path):
     want = top_k_within(counts, ["review_date"], [F.col("review_count").desc(), F.col("product_id").asc()], 10)
     want = want.select("review_date", F.col("rank").cast("int"), "product_id", "review_count")
     assert as_set(jobs.streaming_trending_daily(spark, small_dir, str(tmp_path / "daily"))) == as_set(want)
+
+
+def test_review_counts_over_many_batches(spark, small_dir, tmp_path, monkeypatch):
+    """Four input files read one per micro-batch: every key ends at its newest running value."""
+    tables = tmp_path / "tables"
+    reviews = read_table(spark, small_dir, "product_reviews")
+    products = read_table(spark, small_dir, "catalog_products")
+    products.write.parquet(str(tables / "catalog_products.parquet"))
+    reviews.repartition(4).write.parquet(str(tables / "product_reviews.parquet"))
+    monkeypatch.setattr(jobs, "MAX_FILES_PER_TRIGGER", 1)
+    want = (reviews.join(products.select("product_id"), "product_id", "left_semi").groupBy("product_id")
+            .agg(F.count(F.lit(1)), F.count("rating"), F.coalesce(F.sum("rating"), F.lit(0)).cast("long"),
+                 F.coalesce(F.sum("helpful"), F.lit(0)).cast("long")))
+    out = str(tmp_path / "out")
+    got = jobs.streaming_review_counts(spark, str(tables), out)
+    assert as_set(got) == as_set(want)
+    assert spark.read.parquet(out + "/changes").select("batch").distinct().count() == 4
