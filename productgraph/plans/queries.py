@@ -82,6 +82,11 @@ def group_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.group_leaderboard(graph.group_links, graph.products, graph.scores)
 
 
+def category_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return trends.category_leaderboard(graph.category_links, graph.products, graph.scores)
+
+
 def reviewer_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.reviewer_activity_by_month(_graph(spark, tables_dir).review_edges)
 

@@ -88,6 +88,12 @@ GROUP_LEADERBOARD_SQL = _with("""
            row_number() OVER (PARTITION BY g.group_name ORDER BY s.total_score DESC, s.product_id) AS rank
     FROM glinks g JOIN scored s USING (product_id))
 SELECT group_name, CAST(rank AS INTEGER) AS rank, product_id, title, total_score FROM ranked WHERE rank <= 10""")
+CATEGORY_LEADERBOARD_SQL = _with("""
+, ranked AS (
+    SELECT c.category, s.product_id, s.title, s.total_score,
+           row_number() OVER (PARTITION BY c.category ORDER BY s.total_score DESC, s.product_id) AS rank
+    FROM clinks c JOIN scored s USING (product_id))
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, title, total_score FROM ranked WHERE rank <= 10""")
 REVIEWER_ACTIVITY_BY_MONTH_SQL = _with("""
 SELECT date_trunc('month', review_date)::DATE AS month, count(*) AS reviews, count(DISTINCT customer_id) AS reviewers,
        avg(rating) AS mean_rating, sum(helpful) AS helpful_sum
