@@ -291,7 +291,7 @@ SELECT product_id, line_no, file_name, parts[3] AS customer_id,
        CASE WHEN regexp_matches(parts[7], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[7] AS INTEGER) END AS votes,
        CASE WHEN regexp_matches(parts[9], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[9] AS INTEGER) END AS helpful
 FROM tok WHERE len(parts) >= 9"""
-LOAD_DELTA_CATALOG_SQL = _RECORD_LINES + """,
+_DELTA_PRODUCTS = """
 last AS (
     SELECT product_id,
            arg_max(t, line_no) FILTER (WHERE starts_with(t, 'ASIN:')) AS asin_line,
@@ -305,12 +305,61 @@ vals AS (
            regexp_replace(substr(title_line, 7), '^\\s+|\\s+$', '', 'g') AS title,
            regexp_replace(substr(rank_line, 11), '^\\s+|\\s+$', '', 'g') AS rank_text,
            regexp_extract(rating_line, 'avg rating:\\s*(\\S+)', 1) AS rating_text
-    FROM last)
-SELECT product_id, asin, coalesce(title, '') AS title,
-       CASE WHEN regexp_matches(rank_text, '^[+-]?\\d{1,18}$') THEN TRY_CAST(rank_text AS BIGINT) END AS salesrank,
-       coalesce(CASE WHEN regexp_matches(rating_text, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
-                     THEN TRY_CAST(rating_text AS DOUBLE) END, 0.0) AS avg_rating
-FROM vals"""
+    FROM last),
+delta_products AS (
+    SELECT product_id, asin, coalesce(title, '') AS title,
+           CASE WHEN regexp_matches(rank_text, '^[+-]?\\d{1,18}$') THEN TRY_CAST(rank_text AS BIGINT) END AS salesrank,
+           coalesce(CASE WHEN regexp_matches(rating_text, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')
+                         THEN TRY_CAST(rating_text AS DOUBLE) END, 0.0) AS avg_rating
+    FROM vals)
+"""
+LOAD_DELTA_CATALOG_SQL = _RECORD_LINES + "," + _DELTA_PRODUCTS + "SELECT * FROM delta_products"
+
+# Product scores are the answer of the graph build.
+BUILD_CATALOG_GRAPH_SQL = PROPAGATE_SCORES_SQL
+
+_DELTA_EDGES = """
+el AS (
+    SELECT file_name, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t
+    FROM raw_lines WHERE starts_with(file_name, 'edges')),
+etok AS (SELECT regexp_split_to_array(t, '\\s+') AS parts FROM el WHERE t <> '' AND NOT starts_with(t, '#')),
+delta_edges AS (
+    SELECT CAST(parts[1] AS BIGINT) AS src, CAST(parts[2] AS BIGINT) AS dst FROM etok
+    WHERE regexp_matches(parts[1], '^[+-]?\\d+$') AND regexp_matches(coalesce(parts[2], ''), '^[+-]?\\d+$')),
+known AS (SELECT product_id FROM catalog_products UNION SELECT product_id FROM ids WHERE product_id IS NOT NULL),
+merged AS (
+    SELECT src, dst, count(*) AS frequency
+    FROM (SELECT src, dst FROM copurchase_edges UNION ALL SELECT src, dst FROM delta_edges)
+    GROUP BY src, dst
+    HAVING src IN (SELECT product_id FROM known) AND dst IN (SELECT product_id FROM known))
+"""
+MERGE_COPURCHASE_DELTA_SQL = _RECORD_LINES + "," + _DELTA_EDGES + "SELECT src, dst, frequency FROM merged"
+
+_DELTA_INPUTS = (_RECORD_LINES.replace("\nWITH ", "\n", 1) + "," + _DELTA_EDGES + "," + _DELTA_PRODUCTS + """,
+all_products AS (
+    SELECT product_id, asin, title, salesrank, avg_rating FROM catalog_products
+    UNION ALL SELECT product_id, asin, title, salesrank, avg_rating FROM delta_products),
+rtok AS (SELECT product_id, regexp_split_to_array(t, '\\s+') AS parts FROM rl WHERE contains(t, 'cutomer:')),
+all_reviews AS (
+    SELECT product_id, customer_id, review_date, rating, votes, helpful FROM product_reviews
+    UNION ALL
+    SELECT product_id, parts[3],
+           strftime(try_strptime(parts[1], '%Y-%m-%d')::DATE, '%Y-%m-%d'),
+           CASE WHEN regexp_matches(parts[5], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[5] AS INTEGER) END,
+           CASE WHEN regexp_matches(parts[7], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[7] AS INTEGER) END,
+           CASE WHEN regexp_matches(parts[9], '^[+-]?\\d{1,18}$') THEN TRY_CAST(parts[9] AS INTEGER) END
+    FROM rtok WHERE len(parts) >= 9),
+""")
+# The scoring statements over the catalog, its reviews and its co-purchase weights after the delta load.
+_REFRESHED_GRAPH = (GRAPH_CTES
+                    .replace("prod AS (SELECT product_id FROM catalog_products)",
+                             "prod AS (SELECT product_id FROM all_products)")
+                    .replace("FROM product_reviews WHERE", "FROM all_reviews WHERE")
+                    .replace("SELECT src, dst, count(*) AS frequency FROM copurchase_edges",
+                             "SELECT src, dst, sum(frequency) AS frequency FROM merged")
+                    .replace("FROM catalog_products p JOIN scores", "FROM all_products p JOIN scores"))
+REFRESH_SCORES_WITH_DELTA_SQL = ("WITH " + _DELTA_INPUTS + _REFRESHED_GRAPH
+                                 + "SELECT product_id, intrinsic_score, total_score FROM scores")
 
 
 def reference_sql() -> dict[str, str]:
