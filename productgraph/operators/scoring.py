@@ -45,21 +45,24 @@ def intrinsic_scores(products: DataFrame, review_edges: DataFrame) -> DataFrame:
         "product_id", (F.col("cents") / 100.0).alias("intrinsic_score"))
 
 
-def _hot_targets(edges: DataFrame, n: int) -> DataFrame:
+HOT_DEGREE_FLOOR = 10_000
+
+
+def _hot_targets(edges: DataFrame, n: int, floor: int = HOT_DEGREE_FLOOR) -> DataFrame:
     """Targets whose in-degree alone would overload one partition.
 
-    A target is hot when it has more than ``max(10000, total / (2n))``
+    A target is hot when it has more than ``max(floor, total / (2n))``
     in-edges, so at most 2n targets qualify: the table is bounded by the
     partition count and is safe to broadcast.
     """
     total = edges.count()
-    limit = max(10000, total // (2 * n))
+    limit = max(int(floor), total // (2 * n))
     return (edges.groupBy("dst").agg(F.count(F.lit(1)).alias("_deg"))
             .where(F.col("_deg") > F.lit(limit)).select("dst"))
 
 
 def propagate_cents(intrinsic: DataFrame, strong_edges: DataFrame, iterations: int = 5,
-                    damping_num: int = 1, damping_den: int = 2) -> DataFrame:
+                    damping_num: int = 1, damping_den: int = 2, hot_floor: int = HOT_DEGREE_FLOOR) -> DataFrame:
     """``(product_id, cents)`` after ``iterations`` synchronous rounds.
 
     The edges are filtered and hash-partitioned by target once and cached
@@ -72,7 +75,7 @@ def propagate_cents(intrinsic: DataFrame, strong_edges: DataFrame, iterations: i
     spark = intrinsic.sparkSession
     n = shuffle_partitions(spark)
     edges = strong_edges.select("src", "dst", F.col("frequency").cast("long").alias("f"))
-    hot = F.broadcast(reliable_checkpoint(_hot_targets(edges, n)))
+    hot = F.broadcast(reliable_checkpoint(_hot_targets(edges, n, hot_floor)))
     normal = (edges.join(hot, "dst", "left_anti").repartition(n, "dst")
               .persist(StorageLevel.MEMORY_AND_DISK))
     hot_edges = edges.join(hot, "dst", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
