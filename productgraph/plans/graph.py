@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from productgraph import schemas
 from productgraph.operators import graph as g
 from productgraph.operators import scoring
-from productgraph.session import job_dir
-from productgraph.sources.storage import input_fingerprint, materialized
-from productgraph.sources.tables import CatalogTables, load_catalog_tables, table_path
+from productgraph.sources.storage import materialized
+from productgraph.sources.tables import CatalogTables, load_catalog_tables, snapshot_dir
 
 # Inputs the product scores depend on.
 SCORE_INPUTS = ("catalog_products", "product_reviews", "copurchase_edges")
@@ -71,8 +70,7 @@ class CatalogGraph:
         if self.tables_dir is None:
             return self._computed_scores()
         spark = self.products.sparkSession
-        digest = input_fingerprint(spark, [table_path(self.tables_dir, t) for t in SCORE_INPUTS])
-        path = f"{job_dir(spark, 'product_scores', self.tables_dir)}/{digest}"
+        path = snapshot_dir(spark, "product_scores", self.tables_dir, SCORE_INPUTS)
         return materialized(spark, path, self._computed_scores, ["product_id"], schemas.PRODUCT_SCORES)
 
     @cached_property

@@ -20,7 +20,7 @@ from productgraph.sources import catalog_dump as dump
 from productgraph.sources import staging_csv
 from productgraph.sources.edge_lists import EDGE_FILE_PREFIX, read_delta_edges as delta_edges
 from productgraph.sources.storage import latest_version, read_stored, version_path, write_keyed
-from productgraph.sources.tables import load_catalog_tables, read_table
+from productgraph.sources.tables import load_catalog_tables, read_table, snapshot_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +93,9 @@ def _delta_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Co-purchase delta merge ------------------------------------------------------------
 
+# The base a delta merge builds on: new files here start a fresh merge state, new delta files do not.
+WEIGHT_BASE = ("copurchase_edges", "catalog_products")
+
 def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the delta edge files to the co-purchase weights, each file at most once.
 
@@ -101,7 +104,7 @@ def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str |
     recorded and writes a new version; with nothing new it returns the stored
     weights unchanged, so reruns and restarts never count a delta twice.
     """
-    root = out_dir or job_dir(spark, "copurchase_weights", tables_dir)
+    root = out_dir or snapshot_dir(spark, "copurchase_weights", tables_dir, WEIGHT_BASE)
     parts = ["weights", "applied"]
     current = latest_version(spark, root, parts)
     tables = load_catalog_tables(spark, tables_dir)
@@ -127,7 +130,7 @@ def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def refresh_scores_with_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescore the catalog with the delta products, reviews and co-purchase pairs; store the scores."""
-    root = out_dir or job_dir(spark, "refreshed_scores", tables_dir)
+    root = out_dir or snapshot_dir(spark, "refreshed_scores", tables_dir, WEIGHT_BASE)
     tables = load_catalog_tables(spark, tables_dir)
     lines = reliable_checkpoint(_lines(spark, tables_dir))
     delta_products = dump.parse_products(lines)

@@ -7,12 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from productgraph import schemas
+from productgraph.session import job_dir
+from productgraph.sources.storage import input_fingerprint
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def snapshot_dir(spark: SparkSession, job: str, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """Output folder of ``job`` for the current files of ``tables``: new files give a new folder."""
+    digest = input_fingerprint(spark, [table_path(tables_dir, t) for t in tables])
+    return f"{job_dir(spark, job, tables_dir)}/{digest}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(root, name))
