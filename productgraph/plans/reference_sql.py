@@ -217,6 +217,38 @@ SELECT request_id,
        customer_id, review_date, rating, votes, helpful
 FROM ordered""")
 
+PRODUCT_DETAIL_SQL = _with(_PRODUCT_REQUESTS + """
+, wanted AS (SELECT DISTINCT product_id FROM preq),
+cats AS (
+    SELECT product_id, list(category ORDER BY category) AS categories
+    FROM clinks WHERE product_id IN (SELECT product_id FROM wanted) GROUP BY product_id),
+sim AS (
+    SELECT s.product_id,
+           list(struct_pack(asin := n.asin, title := n.title, total_score := n.total_score)
+                ORDER BY n.total_score DESC, n.asin) AS similar
+    FROM similar_links s JOIN catalog_products t ON t.asin = s.similar_asin JOIN scored n ON n.product_id = t.product_id
+    WHERE s.product_id IN (SELECT product_id FROM wanted)
+    GROUP BY s.product_id),
+cop AS (
+    SELECT e.src AS product_id,
+           list(struct_pack(asin := n.asin, title := n.title, frequency := e.frequency)
+                ORDER BY e.frequency DESC, n.asin) AS copurchased
+    FROM strong e JOIN catalog_products n ON n.product_id = e.dst
+    WHERE e.src IN (SELECT product_id FROM wanted) GROUP BY e.src),
+revs AS (
+    SELECT product_id,
+           list(struct_pack(customer_id := customer_id, review_date := review_date, rating := rating,
+                            votes := votes, helpful := helpful)
+                ORDER BY helpful DESC NULLS FIRST, customer_id ASC NULLS LAST, review_date ASC NULLS LAST,
+                         rating ASC NULLS LAST, votes ASC NULLS LAST) AS reviews
+    FROM rev WHERE product_id IN (SELECT product_id FROM wanted) GROUP BY product_id)
+SELECT q.request_id, q.product_id, s.asin, s.title, s.total_score,
+       coalesce(c.categories, []) AS categories, coalesce(m.similar, []) AS similar,
+       coalesce(o.copurchased, []) AS copurchased, coalesce(v.reviews, []) AS reviews
+FROM preq q JOIN scored s USING (product_id)
+LEFT JOIN cats c USING (product_id) LEFT JOIN sim m USING (product_id)
+LEFT JOIN cop o USING (product_id) LEFT JOIN revs v USING (product_id)""")
+
 REVIEWER_PROFILE_SQL = _with("""
 , req AS (SELECT request_id, arg AS customer_id FROM api_requests WHERE route = 'user_reviews')
 SELECT r.request_id, r.customer_id,
