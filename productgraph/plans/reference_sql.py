@@ -7,6 +7,8 @@ over every request), which is easy to read but not how the Spark jobs scale.
 
 from __future__ import annotations
 
+from productgraph.functions.text import STOP_WORDS
+
 SCORE_ROUNDS = 5
 
 # Linked tables and scores in integer cents, shared by the statements below.
@@ -393,6 +395,24 @@ _REFRESHED_GRAPH = (GRAPH_CTES
 REFRESH_SCORES_WITH_DELTA_SQL = ("WITH " + _DELTA_INPUTS + _REFRESHED_GRAPH
                                  + "SELECT product_id, intrinsic_score, total_score FROM scores")
 
+_CLEANED = """
+SELECT query_id, text,
+       trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           lower(text),
+           '(https?://|www\\.)\\S*', '', 'g'),
+           '\\S+@\\S*\\.\\S*', '', 'g'),
+           '\\+?\\(?\\d(?:[\\s\\-.()]*\\d){6,}\\)?', '', 'g'),
+           '\\p{P}', '', 'g'),
+           '[\\r\\n\\t\\f\\x0B]', ' ', 'g'),
+           ' {2,}', ' ', 'g')) AS cleaned
+FROM search_queries"""
+CLEAN_QUERY_TEXT_SQL = "SELECT query_id, cleaned FROM (" + _CLEANED + ")"
+REMOVE_STOP_WORDS_SQL = """
+WITH c AS (""" + _CLEANED + """),
+w AS (SELECT query_id, text, list_filter(regexp_split_to_array(cleaned, '\\s+'), lambda x: x <> '' AND NOT list_contains(
+          ['""" + "', '".join(STOP_WORDS) + """'], x)) AS words FROM c)
+SELECT query_id, CASE WHEN len(words) > 0 THEN array_to_string(words, ' ') ELSE text END AS terms FROM w"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
