@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from productgraph import schemas
+from productgraph.functions.dates import may_fall_between
 from productgraph.operators import graph as g
 from productgraph.operators import scoring
 from productgraph.sources.storage import materialized
@@ -50,6 +52,13 @@ class CatalogGraph:
     def review_edges(self) -> DataFrame:
         return g.link_reviews(self.tables.reviews, self.products)
 
+    def review_edges_between(self, start, end) -> DataFrame:
+        """Review edges whose date may fall in [start, end]: the window is tested on the raw
+        date text first, where the Parquet scan can use it; the exact test still follows."""
+        window = may_fall_between(F.col("review_date"), start, end)
+        reviews = self.tables.reviews
+        return g.link_reviews(reviews.where(window) if window is not None else reviews, self.products)
+
     @cached_property
     def similar_edges(self) -> DataFrame:
         return g.link_similar(self.tables.similar_links, self.products)

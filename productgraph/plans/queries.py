@@ -7,9 +7,7 @@ under ``tables_dir`` and returns the answer as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from productgraph.functions.dates import may_fall_between
 from productgraph.operators import audit, catalog, detail, reviewers, scoring, trends
 from productgraph.operators import graph as g
 from productgraph.operators.requests import for_route, resolve_products
@@ -76,10 +74,7 @@ def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = _graph(spark, tables_dir)
-    # Reviews can only count if their date text may fall in the window; this reaches the Parquet scan.
-    reviews = graph.tables.reviews
-    window = may_fall_between(F.col("review_date"), trends.TRENDING_START, trends.TRENDING_END)
-    edges = g.link_reviews(reviews.where(window) if window is not None else reviews, graph.products)
+    edges = graph.review_edges_between(trends.TRENDING_START, trends.TRENDING_END)
     return trends.trending_products(edges, graph.products, graph.scores)
 
 
