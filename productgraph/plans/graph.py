@@ -53,8 +53,11 @@ class CatalogGraph:
         return g.link_reviews(self.tables.reviews, self.products)
 
     def review_edges_between(self, start, end) -> DataFrame:
-        """Review edges whose date may fall in [start, end]: the window is tested on the raw
-        date text first, where the Parquet scan can use it; the exact test still follows."""
+        """Review edges whose date may fall in [start, end].
+
+        The window is tested on the raw date text first, where the Parquet scan
+        can use it; the exact test on the parsed date still follows.
+        """
         window = may_fall_between(F.col("review_date"), start, end)
         reviews = self.tables.reviews
         return g.link_reviews(reviews.where(window) if window is not None else reviews, self.products)
