@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -71,9 +72,21 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Writing a checkpoint runs a second job over the input; caching it for the
+    duration of the write means the input is computed once.  The cache is
+    released as soon as the files are written.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
+        return df.checkpoint(eager=True)          # the caller's cache already holds the input
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
