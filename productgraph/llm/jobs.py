@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productgraph.llm import quality_classifier, quality_rules
+from productgraph.llm import packing, quality_classifier, quality_rules, token_counts
 from productgraph.sources.tables import table_path
 
 
@@ -18,6 +20,16 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _byte_bpe() -> str:
+    """The byte-level BPE file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def count_passage_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of a document's tokens fall to each of its passages of 100 words."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _byte_bpe(), token_counts.passages(100))
+
+
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts, whether it fails the fixed limits, and whether the rules keep it."""
     documents = _table(spark, tables_dir, "documents")
@@ -33,3 +45,10 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", (_fold(5) == 0).alias("held_out"),
                              quality_classifier.quality_score(F.col("text"), trees).alias("score"))
             .withColumn("predicted", (F.col("score") >= quality_classifier.KEEP_SCORE).cast("int")))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every packed document: its place, its length and a checksum of its token ids."""
+    return (packing.pack(_table(spark, tables_dir, "documents"), _byte_bpe())
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                    "offset"))
