@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productgraph.llm import packing, quality_classifier, quality_rules, token_counts
+from productgraph.llm import lattice_lm, packing, quality_classifier, quality_rules, token_counts
 from productgraph.sources.tables import table_path
 
 
@@ -52,3 +52,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (packing.pack(_table(spark, tables_dir, "documents"), _byte_bpe())
             .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                     "offset"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a subword lattice model; one fold in ten is held out."""
+    found = lattice_lm.score_texts(_table(spark, tables_dir, "documents"), _fold(10) != 0,
+                                   os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                        "score")

@@ -87,15 +87,15 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def running_sums(data: np.ndarray) -> np.ndarray:
-    """Running sums whose differences identify spans of ``data``."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    """Running sums along the last axis, whose differences identify spans of ``data``."""
+    sums = np.zeros((*data.shape[:-1], data.shape[-1] + 1), np.uint64)
+    np.cumsum(_CODES[data] * powers(_BASE, data.shape[-1]), axis=-1, out=sums[..., 1:])
     return sums
 
 
 def span_values(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Mixed fingerprints of spans, given the running sums of the bytes they lie in."""
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts]
+    return mix((sums[..., ends] - sums[..., starts]) * powers(_INVERSE, sums.shape[-1])[starts]
                + (ends - starts).astype(np.uint64))
 
 
