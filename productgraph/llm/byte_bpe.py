@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
+from productgraph.llm.span_ids import SpanIds
 from productgraph.llm.text_blocks import Block, mix, powers
 
 # What the tokenizer splits on: English endings, then runs of letters, of numbers, of
@@ -83,19 +84,7 @@ class ByteBPE:
         self.n_bytes = np.zeros(max([*ranks.values(), *self.special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.n_bytes[i] = len(token)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}                         # a piece's key: its place in _first
-        self._ids, self._first = array("I"), array("q", [0])
-
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        """Encode pieces not seen before and store their ids one after the other."""
-        self._known.update(zip(keys, range(len(self._first) - 1, len(self._first) - 1 + len(keys))))
-        encode, ids, first = self._encoding.encode_ordinary, self._ids, self._first
-        for piece in pieces:
-            ids.extend(encode(piece) if piece not in self.special else [self.special[piece]])
-            first.append(len(ids))
+        self._pieces = SpanIds(_MOST_PIECES)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts in a row, and where each text's ids begin (and the last one's end)."""
@@ -117,18 +106,13 @@ class ByteBPE:
         ends = np.append(starts[1:], len(codes))
         sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers(_BASE, len(codes)), dtype=np.uint64))
         keys = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
-        if len(self._known) > _MOST_PIECES:
-            self._forget()
-        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        keys, known = distinct.tolist(), self._known
-        new = np.array([key not in known for key in keys])
-        self._learn(distinct[new].tolist(),
-                    [text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        place = np.array([known[key] for key in keys])[inverse]
-        table, begin = np.array(self._ids, np.uint32), np.array(self._first, np.int64)
-        length = begin[place + 1] - begin[place]
-        total = np.append(0, np.cumsum(length))
-        ids = table[np.repeat(begin[place] - total[:-1], length) + np.arange(total[-1])]
+
+        def encoded(new: np.ndarray) -> Iterator[list[int]]:
+            for a, b in zip(starts[new].tolist(), ends[new].tolist()):
+                piece = text[a:b]
+                yield self._encoding.encode_ordinary(piece) if piece not in self.special else [self.special[piece]]
+
+        ids, total = self._pieces.gather(keys, encoded)
         return ids, total[np.searchsorted(starts, bounds, "left")]
 
 

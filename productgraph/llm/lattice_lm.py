@@ -3,7 +3,7 @@
 An existing subword vocabulary gives the pieces and, by its scores, their first
 weights.  All segmentations of a word form a lattice; a forward recursion in
 log space adds them up, so the score is the word's whole probability and not
-that of its best segmentation.  Two rounds of expectation maximisation over the
+that of its best segmentation.  Three rounds of expectation maximisation over the
 distinct training words fit the weights to the corpus, each word counted once,
 because the lattice has to stand for words that were not seen.
 
@@ -37,7 +37,7 @@ from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, per
 from productgraph.session import shared_dir
 
 DISCOUNT = 0.75
-ROUNDS = 2
+ROUNDS = 3
 SMOOTHING = 0.1                # added to every count by the plain unigram score
 COMMON_SHARE = 2 ** -18
 _CELLS = 1 << 20               # lattice arcs held at once
