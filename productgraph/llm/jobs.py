@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productgraph.llm import lattice_lm, packing, quality_classifier, quality_rules, token_counts
+from productgraph.llm import lattice_lm, merge_dropout, packing, quality_classifier, quality_rules, repeats, token_counts
 from productgraph.sources.tables import table_path
 
 
@@ -30,6 +30,20 @@ def count_passage_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _byte_bpe(), token_counts.passages(100))
 
 
+def _merge_vocabulary() -> str:
+    """The SentencePiece file of the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_varied(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids with merge dropout, and whether they decode to the same text."""
+    ids = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", merge_dropout.encode(F.col("text"), _merge_vocabulary()).alias("ids"))
+    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                      (merge_dropout.decode(F.col("ids"), _merge_vocabulary()) == F.coalesce("text", F.lit("")))
+                      .alias("lossless"))
+
+
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts, whether it fails the fixed limits, and whether the rules keep it."""
     documents = _table(spark, tables_dir, "documents")
@@ -57,6 +71,12 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under a subword lattice model; one fold in ten is held out."""
     found = lattice_lm.score_texts(_table(spark, tables_dir, "documents"), _fold(10) != 0,
-                                   os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+                                   _merge_vocabulary())
     return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                         "score")
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return (repeats.cut_repeats(repeats.find_repeats(_table(spark, tables_dir, "documents")))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
