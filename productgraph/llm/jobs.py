@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from productgraph.llm import lattice_lm, merge_dropout, packing, quality_classifier, quality_rules, repeats, token_counts
+from productgraph.llm import (
+    lattice_lm, merge_dropout, ngram_join, packing, quality_classifier, quality_rules, repeats, threshold_search,
+    token_counts, warc,
+)
+from productgraph.session import shared_dir
 from productgraph.sources.tables import table_path
 
 
@@ -78,5 +83,22 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
-    return (repeats.cut_repeats(repeats.find_repeats(_table(spark, tables_dir, "documents")))
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+    return repeats.without_repeats(_table(spark, tables_dir, "documents")).select(
+        "document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return ngram_join.similar_groups(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector."""
+    return threshold_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page in the shared checkpoint folder and read all records back."""
+    folder = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    return warc.read_records(warc.write_archives(_table(spark, tables_dir, "pages"), folder), folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from productgraph.llm.suffix_index import SuffixIndex, sampled
 from productgraph.llm.text_blocks import blocks, fingerprints, mix
@@ -85,19 +86,22 @@ def _runs(places: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), runs)
 
 
+def _row() -> Column:
+    """A number for each document; equal rows share it, and what is found in one holds for the other."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int = BATCHES) -> DataFrame:
-    """``doc_id``, ``text`` and ``runs`` of every document, for ``documents`` with ``doc_id`` and ``text``.
+    """Where repeated strings of ``size`` bytes start, for ``documents`` with ``doc_id`` and ``text``.
 
-    ``runs`` lists where repeated strings start, as first and last place in
-    bytes; it is null if there are none.  A null text is an empty one, and a
-    repeated row is another copy of its text.  ``batches`` is how many batches
-    the index takes the corpus in.
+    Returns row (see `without_repeats`) and runs: the first and last place of
+    successive starts, in bytes.  Documents without any are left out.  A null
+    text is an empty one, and a repeated row is another copy of its text.
+    ``batches`` is how many batches the index takes the corpus in.
     """
     spark = documents.sparkSession
     folder = f"{shared_dir(spark)}/repeats-{uuid.uuid4().hex}"
-    # Equal rows share a number: what is found in one holds for the other.
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "row", F.xxhash64("doc_id", "text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _row().alias("row"))
     index = SuffixIndex(spark, size)
     try:
         found = [name for b in range(batches)
@@ -125,39 +129,52 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int =
     own = F.struct("first", "last")
     moved = F.transform("runs", lambda run: F.struct((run["first"] + F.col("first")).alias("first"),
                                                      (run["last"] + F.col("first")).alias("last")))
-    runs = (segments.join(settled, ["head", "whole"]).select("row", F.coalesce(moved, F.array(own)).alias("runs"))
+    return (segments.join(settled, ["head", "whole"]).select("row", F.coalesce(moved, F.array(own)).alias("runs"))
             .groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")))
-    return texts.join(runs, "row", "left").select("doc_id", "text", "runs")
-
 
-def cut_repeats(found: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
-    """The texts of `find_repeats` without their repeated bytes.
 
-    Returns doc_id, kept (the remaining bytes, as they may begin or end within
-    a character), n_bytes, n_removed and n_spans (removed runs).
+_CUT = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+
+
+def _cut(text: Column, runs: Column, size: int, characters: bool) -> Column:
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        counts = np.asarray(runs.value_lengths().fill_null(0))
+        first, last = (np.asarray(x) for x in runs.flatten().flatten())
+        docs = np.repeat(np.arange(len(counts)), counts)
+        parts = [pa.array([], _CUT)]
+        for block in blocks(texts):
+            mine = (docs >= block.first) & (docs < block.first + block.n)
+            base = block.bounds[docs[mine] - block.first]
+            edges = np.zeros(len(block.data) + 1, np.int32)
+            np.add.at(edges, base + first[mine], 1)
+            np.add.at(edges, base + last[mine] + size, -1)
+            gone = np.cumsum(edges[:-1]) > 0
+            if characters and len(gone):
+                leads = np.flatnonzero((block.data & 0xC0) != 0x80)
+                gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(gone))))
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            begins = block.bounds[:-1][np.diff(block.bounds) > 0]
+            opens[begins] = gone[begins]
+            removed, spans = (np.append(0, np.cumsum(x))[block.bounds] for x in (gone, opens))
+            kept = pa.Array.from_buffers(pa.large_binary(), block.n, [
+                None, pa.py_buffer(block.bounds - removed), pa.py_buffer(block.data[~gone])])
+            parts.append(pa.StructArray.from_arrays(
+                [kept.cast(pa.binary()), *(pa.array(np.diff(x)) for x in (block.bounds, removed, spans))], fields=list(_CUT)))
+        return pa.concat_arrays(parts)
+
+    return cut(text, runs)
+
+
+def without_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int = BATCHES,
+                    characters: bool = False) -> DataFrame:
+    """Each of ``documents`` as a struct ``document``, and in ``cut`` what is left of its text.
+
+    ``cut`` has kept (the remaining bytes), n_bytes, n_removed and n_spans
+    (removed runs).  A cut may fall within a character; with ``characters`` the
+    rest of that character goes too.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.asarray(batch["runs"].value_lengths().fill_null(0))
-            first, last = (np.asarray(x) for x in batch["runs"].flatten().flatten())
-            docs = np.repeat(np.arange(len(counts)), counts)
-            for block in blocks(batch["text"]):
-                mine = (docs >= block.first) & (docs < block.first + block.n)
-                base = block.bounds[docs[mine] - block.first]
-                edges = np.zeros(len(block.data) + 1, np.int32)
-                np.add.at(edges, base + first[mine], 1)
-                np.add.at(edges, base + last[mine] + size, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                opens = gone.copy()
-                opens[1:] &= ~gone[:-1]
-                inner = block.bounds[:-1][np.diff(block.bounds) > 0]
-                opens[inner] = gone[inner]
-                removed, spans = (np.append(0, np.cumsum(x))[block.bounds] for x in (gone, opens))
-                kept = pa.Array.from_buffers(pa.large_binary(), block.n, [
-                    None, pa.py_buffer(block.bounds - removed), pa.py_buffer(block.data[~gone])])
-                yield pa.record_batch([batch["doc_id"].slice(block.first, block.n), kept.cast(pa.binary()),
-                                       *(pa.array(np.diff(x)) for x in (block.bounds, removed, spans))],
-                                      ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return found.select("doc_id", "text", "runs").mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    rows = documents.select(F.struct("*").alias("document"), _row().alias("row"))
+    return rows.join(find_repeats(documents, size, batches), "row", "left").select(
+        "document", _cut(F.col("document.text"), F.col("runs"), size, characters).alias("cut"))
