@@ -11,14 +11,13 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
-from productgraph.llm.span_ids import SpanIds
-from productgraph.llm.text_blocks import Block, mix, powers
+from productgraph.llm.span_ids import SpanIds, flattened
+from productgraph.llm.text_blocks import Block, code_fingerprints
 
 # What the tokenizer splits on: English endings, then runs of letters, of numbers, of
 # other characters (each with one space before it), then white space.
@@ -27,8 +26,6 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _MOST_PIECES = 500_000         # distinct pieces a worker remembers
-_BASE = 0xD1342543DE82EF95
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @lru_cache(1)
@@ -104,13 +101,12 @@ class ByteBPE:
         if inner:
             starts = np.setdiff1d(starts, np.concatenate(inner))
         ends = np.append(starts[1:], len(codes))
-        sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers(_BASE, len(codes)), dtype=np.uint64))
-        keys = mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+        keys = code_fingerprints(codes, starts, ends)
 
-        def encoded(new: np.ndarray) -> Iterator[list[int]]:
-            for a, b in zip(starts[new].tolist(), ends[new].tolist()):
-                piece = text[a:b]
-                yield self._encoding.encode_ordinary(piece) if piece not in self.special else [self.special[piece]]
+        def encoded(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            encode, special = self._encoding.encode_ordinary, self.special
+            pieces = [text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            return flattened([encode(piece) if piece not in special else [special[piece]] for piece in pieces])
 
         ids, total = self._pieces.gather(keys, encoded)
         return ids, total[np.searchsorted(starts, bounds, "left")]

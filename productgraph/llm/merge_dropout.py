@@ -8,13 +8,13 @@ reach, and the same seed always gives the same one.
 
 No piece reaches over a line feed or from a word into the space after it, so
 words are segmented by themselves.  Each distinct word has a few draws, and a
-hash of what stands before an occurrence picks among them.
+hash of what stands before an occurrence picks among them.  Words of one length
+go through their agendas side by side, as rows of an array.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,12 +23,15 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from productgraph.llm.span_ids import SpanIds
-from productgraph.llm.text_blocks import Block, blocks, fingerprints, mix
+from productgraph.llm.span_ids import SpanIds, flattened
+from productgraph.llm.text_blocks import Block, blocks, code_fingerprints, mix
 
 DROPOUT = 0.1
 DRAWS = 8                      # segmentations that occurrences of a word choose from
 _MOST_WORDS = 400_000
+_LONG = 64                     # characters from which a word has a heap of its own
+_CELLS = 1 << 18               # characters of words that are merged side by side
+_NONE = np.int64(1) << 40      # rank of a pair that doesn't merge
 _SPACE = "▁"                   # how pieces write a space
 _LITERAL = "\ud800"            # stands for that character in a text; it can't occur in one itself
 _MASK = (1 << 64) - 1
@@ -54,8 +57,86 @@ class MergeDropout:
                 spelled.append(piece.replace(_SPACE, " ").encode())
         self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self._begin = np.append(0, np.cumsum([len(x) for x in spelled]))
-        self._limit, self._seed = int(dropout * (1 << 64)), seed & _MASK
+        self._limit, self._seed = min(int(dropout * (1 << 64)), _MASK), seed & _MASK
         self._words = SpanIds(_MOST_WORDS)
+        # A symbol is a piece, or a character that is none; the latter are spelled in bytes.
+        self._symbols = np.full(0x110000, -1, np.int64)
+        self._spell: list[list[int]] = [[i] for i in range(model.get_piece_size())]
+        for piece, i in self._ids.items():
+            if len(piece) == 1:
+                self._symbols[ord(piece)] = i
+        self._symbols[32], self._symbols[ord(_SPACE)] = self._symbols[ord(_SPACE)], -1
+        self._add_characters(np.array(sorted({ord(c) for piece in self._ids for c in piece if c != _SPACE}), np.int64))
+        symbol = lambda part: self._ids.get(part, self._symbols[ord(part)] if len(part) == 1 else -1)
+        pairs = sorted((int(symbol(piece[:k])) << 32 | int(symbol(piece[k:])), self._order[piece], i)
+                       for piece, i in self._ids.items() for k in range(1, len(piece))
+                       if symbol(piece[:k]) >= 0 and symbol(piece[k:]) >= 0)
+        self._pairs, self._ranks, self._merged = (np.array(x, np.int64) for x in zip(*pairs))
+        self._sizes = np.array([len(model.id_to_piece(i)) for i in range(model.get_piece_size())])
+
+    def _add_characters(self, codes: np.ndarray) -> None:
+        for code in codes[self._symbols[codes] < 0].tolist():
+            self._symbols[code] = len(self._spell)
+            self._spell.append([self._bytes[b] for b in chr(code).encode("utf-8", "replace")])
+
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What pairs of symbols merge into, and the rank of that (`_NONE` if they don't)."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        return self._merged[at], np.where((self._pairs[at] == key) & (left >= 0) & (right >= 0), self._ranks[at], _NONE)
+
+    def _side_by_side(self, codes: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """Symbols of words of one length (rows of ``codes``) after all merges; -1 where one was merged away."""
+        count, n = codes.shape
+        parts = np.full((count, n + 2), -1, np.int64)            # with an end on either side
+        parts[:, 1:-1] = self._symbols[codes]
+        after, before = np.tile(np.arange(1, n + 3), (count, 1)), np.tile(np.arange(-1, n + 1), (count, 1))
+        whole, rank = self._merge(parts[:, :-1], parts[:, 1:])
+        row = np.arange(count)
+        while len(row):
+            at = rank[row].argmin(1)
+            open_ = rank[row, at] < _NONE
+            row, at = row[open_], at[open_]
+            if self._limit:
+                skip = _draws(salts[row], at - 1, self._sizes[whole[row, at]]) < np.uint64(self._limit)
+                rank[row[skip], at[skip]] = _NONE
+            else:
+                skip = np.zeros(len(row), bool)
+            r, a = row[~skip], at[~skip]
+            gone = after[r, a]
+            parts[r, a], parts[r, gone] = whole[r, a], -1
+            rank[r, np.minimum(gone, n)] = _NONE
+            after[r, a] = follows = after[r, gone]
+            before[r, follows] = a
+            whole[r, a], rank[r, a] = self._merge(parts[r, a], parts[r, follows])
+            leads = before[r, a]
+            whole[r, leads], rank[r, leads] = self._merge(parts[r, leads], parts[r, a])
+        return parts[:, 1:-1]
+
+    def _segments(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words in a row, and how many each has."""
+        self._add_characters(np.unique(codes))
+        out: list[list[int]] = [[]] * len(starts)
+        order = np.argsort(sizes, kind="stable")
+        ends = np.append(np.flatnonzero(np.diff(sizes[order])) + 1, len(order))
+        at = 0
+        for end in ends.tolist():
+            while at < end:
+                n = int(sizes[order[at]])
+                rows = order[at:min(end, at + max(1, _CELLS // n))]
+                at += len(rows)
+                text = codes[starts[rows][:, None] + np.arange(n)]
+                if n >= _LONG:
+                    for row, word in zip(rows.tolist(), text):
+                        out[row] = self.segment(word.tobytes().decode("utf-32-le"), int(salts[row]))
+                    continue
+                parts = self._side_by_side(text, salts[rows])
+                which, _ = np.nonzero(parts >= 0)
+                found = [self._spell[x] for x in parts[parts >= 0].tolist()]
+                cuts = np.searchsorted(which, np.arange(len(rows) + 1)).tolist()
+                for row, a, b in zip(rows.tolist(), cuts, cuts[1:]):
+                    out[row] = [i for part in found[a:b] for i in part]
+        return flattened(out)
 
     def segment(self, word: str, salt: int) -> list[int]:
         """Ids of a word (spaces first), after all merges that ``salt`` doesn't skip."""
@@ -75,7 +156,7 @@ class MergeDropout:
             right = after[left]
             if right >= n or not parts[left] or parts[left] + parts[right] != whole:
                 continue                                         # one of the two has been merged since
-            if self._limit and _draw(salt, left, len(whole)) < self._limit:
+            if self._limit and _draws(*(np.array([x], np.uint64) for x in (salt, left, len(whole))))[0] < self._limit:
                 continue
             parts[left], parts[right] = whole, ""
             after[left] = after[right]
@@ -99,25 +180,24 @@ class MergeDropout:
         bounds = block.bounds + np.append(0, np.cumsum(filled))
         if not len(data):
             return np.zeros(0, np.uint32), bounds
-        space, feed = data == 32, data == 10
+        codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+        bounds = np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
+        space, feed = codes == 32, codes == 10
         opens = feed | space
         opens[1:] &= ~space[:-1] | feed[1:]
         opens[1:] |= feed[:-1]
         opens[bounds[:-1][filled]] = True
         starts = np.flatnonzero(opens)
-        ends = np.append(starts[1:], len(data))
-        keys = fingerprints(data, starts, ends)
+        ends = np.append(starts[1:], len(codes))
+        keys = code_fingerprints(codes, starts, ends)
         if self._limit:
             place = np.arange(len(starts)) - np.searchsorted(starts, bounds)[np.searchsorted(bounds, starts, "right") - 1]
             ahead = np.where(place > 0, np.roll(keys, 1), 0)
             draw = mix(ahead + place.astype(np.uint64) + np.uint64(self._seed)) % np.uint64(DRAWS)
             keys = mix(keys + (draw + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
-        def encoded(new: np.ndarray) -> Iterator[list[int]]:
-            for a, b, key in zip(starts[new].tolist(), ends[new].tolist(), keys[new].tolist()):
-                yield self.segment(data[a:b].tobytes().decode("utf-8", "replace"), key ^ self._seed)
-
-        ids, total = self._words.gather(keys, encoded)
+        ids, total = self._words.gather(keys, lambda new: self._segments(
+            codes, starts[new], (ends - starts)[new], keys[new] ^ np.uint64(self._seed)))
         return ids, total[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,11 +209,10 @@ class MergeDropout:
         return np.delete(data, total[begin[:-1][filled]]), total[begin] - np.append(0, np.cumsum(filled))
 
 
-def _draw(salt: int, left: int, size: int) -> int:
+def _draws(salts: np.ndarray, left: np.ndarray, size: np.ndarray) -> np.ndarray:
     """64 bits that depend on all three."""
-    x = (salt ^ (left * 0x9E3779B97F4A7C15 + size * 0xC2B2AE3D27D4EB4F)) & _MASK
-    x = (x ^ (x >> 32)) * 0xD6E8FEB86659FD93 & _MASK
-    return (x ^ (x >> 32)) * 0xD6E8FEB86659FD93 & _MASK
+    return mix(salts ^ (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                        + size.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)))
 
 
 @lru_cache(4)

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in a row, and their lengths."""
+    return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
 class SpanIds:
     """A worker's memory of spans: a span's key leads to its ids.  It is emptied when it has grown past ``most``."""
 
@@ -19,10 +25,11 @@ class SpanIds:
         self._known: dict[int, int] = {}
         self._ids, self._first = array("I"), array("q", [0])
 
-    def gather(self, keys: np.ndarray, encoded: Callable[[np.ndarray], Iterable[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    def gather(self, keys: np.ndarray,
+               encoded: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans in a row, and where each span's begin (and the last one's end).
 
-        ``encoded`` gets the places of spans that aren't known yet, and gives their ids.
+        ``encoded`` gets the places of spans that aren't known yet, and gives their ids as `flattened` does.
         """
         if len(self._known) > self._most:
             self._forget()
@@ -31,9 +38,9 @@ class SpanIds:
         listed = distinct.tolist()
         new = np.array([key not in known for key in listed], bool)
         number = len(begin) - 1
-        for found in encoded(first[new]):
-            ids.extend(found)
-            begin.append(len(ids))
+        found, length = encoded(first[new])
+        begin.frombytes((len(ids) + np.cumsum(length)).astype(np.int64).tobytes())
+        ids.frombytes(found.astype(np.uint32).tobytes())
         known.update(zip(distinct[new].tolist(), range(number, len(begin) - 1)))
         place = np.array([known[key] for key in listed], np.int64)[inverse]
         table, start = np.array(ids, np.uint32), np.array(begin, np.int64)

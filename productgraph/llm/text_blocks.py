@@ -111,6 +111,12 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return out
 
 
+def code_fingerprints(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit fingerprint of spans of code points."""
+    sums = np.append(np.uint64(0), np.cumsum((codes + np.uint64(1)) * powers(_BASE, len(codes)), dtype=np.uint64))
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
 def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and document (index in the block) of every word."""
     word = ~IS_SPACE[block.data]
