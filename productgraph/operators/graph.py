@@ -7,7 +7,7 @@ or a shuffle from the measured size of the product table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from productgraph.functions.dates import parse_review_date
@@ -81,6 +81,30 @@ def strong_copurchases(weights: DataFrame, min_frequency: int = 2) -> DataFrame:
     return weights.where(F.col("frequency") >= F.lit(int(min_frequency)))
 
 
+def copurchase_changes(copurchase_edges: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs that each snapshot has and the one before it lacks (added), or the reverse (dropped).
+
+    Snapshots follow each other in text order.  They are few, so numbering them
+    is a small table; a pair's history is at most one row for each of them.
+    """
+    order = Window.orderBy("snapshot")
+    snapshots = copurchase_edges.select("snapshot").distinct().select(
+        "snapshot", F.row_number().over(order).alias("number"), F.lead("snapshot").over(order).alias("following"))
+    ids = product_ids(products)
+    held = (copurchase_edges.select("snapshot", "src", "dst").distinct()
+            .join(ids.withColumnRenamed("product_id", "src"), "src", "left_semi")
+            .join(ids.withColumnRenamed("product_id", "dst"), "dst", "left_semi")
+            .join(snapshots, "snapshot"))
+    history = Window.partitionBy("src", "dst").orderBy("number")
+    held = held.select("*", F.lag("number").over(history).alias("before"), F.lead("number").over(history).alias("after"))
+    added = F.when((F.col("number") > 1) & ~F.col("before").eqNullSafe(F.col("number") - 1),
+                   F.struct("snapshot", F.lit("added").alias("change")))
+    dropped = F.when(F.col("following").isNotNull() & ~F.col("after").eqNullSafe(F.col("number") + 1),
+                     F.struct(F.col("following").alias("snapshot"), F.lit("dropped").alias("change")))
+    return (held.select("src", "dst", F.explode(F.array_compact(F.array(added, dropped))).alias("event"))
+            .select("event.snapshot", "src", "dst", "event.change"))
+
+
 def merge_weights(existing: DataFrame, delta_edges: DataFrame) -> DataFrame:
     """Additive upsert of pair weights: new pairs are inserted, known pairs add the delta count.
 

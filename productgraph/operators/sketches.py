@@ -35,11 +35,12 @@ def approx_helpful_quantiles(review_edges: DataFrame, group_links: DataFrame) ->
             .select("group_name", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")))
 
 
-def top_copurchase_targets(copurchase_edges: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most named co-purchase targets with their row counts.
+def top_copurchase_targets(copurchase_edges: DataFrame, share: float = 0.001) -> DataFrame:
+    """Co-purchase targets that at least ``share`` of all rows name, with their row counts.
 
-    Counts are exact (a combinable count per target), which meets any error
-    bound; the cut is a single top-k, never a full sort.
+    At most ``1 / share`` targets can be so heavy.  Counts are exact (a
+    combinable count per target), which meets any error bound.
     """
+    least = copurchase_edges.count() * share
     counts = copurchase_edges.groupBy("dst").agg(F.count(F.lit(1)).alias("estimated_count"))
-    return counts.orderBy(F.col("estimated_count").desc(), F.col("dst").asc()).limit(int(k))
+    return counts.where(F.col("estimated_count") >= F.lit(least))

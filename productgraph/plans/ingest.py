@@ -8,6 +8,8 @@ produces the same tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +159,12 @@ def build_catalog_graph(spark: SparkSession, tables_dir: str, out_dir: str | Non
     graph_counts.  Every table is laid out by its lookup key.
     """
     root = out_dir or job_dir(spark, "catalog_graph", tables_dir)
-    graph = CatalogGraph.from_dir(spark, tables_dir)
+    store_graph(CatalogGraph.from_dir(spark, tables_dir), root)
+    return read_stored(spark, f"{root}/product_scores", schemas.PRODUCT_SCORES)
+
+
+def store_graph(graph: CatalogGraph, root: str) -> None:
+    """Write every table of ``graph`` under ``root``, as `build_catalog_graph` describes."""
     t = graph.tables
     write_keyed(graph.products.select("product_id", "asin", "title", "salesrank", "avg_rating"),
                 f"{root}/products", ["product_id"])
@@ -174,7 +181,49 @@ def build_catalog_graph(spark: SparkSession, tables_dir: str, out_dir: str | Non
     counts = audit.graph_counts(graph.products, graph.copurchase_weights, graph.strong_edges,
                                 graph.review_edges, graph.reviewer_scores)
     write_keyed(counts, f"{root}/graph_counts")
-    return read_stored(spark, f"{root}/product_scores", schemas.PRODUCT_SCORES)
+
+
+def apply_catalog_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join a delta load to the catalog, rescore everything and store the merged graph.
+
+    The graph's tables lie under ``out_dir`` as `build_catalog_graph` stores
+    them, with the staged delta (rejected review lines among it) in ``delta``
+    and the applied edge files recorded beside the co-purchase weights.  All
+    tables are made from the staged inputs, so a rerun or restart adds nothing
+    twice.  Returns one row per product: what is linked to it, and its score.
+    """
+    root = out_dir or snapshot_dir(spark, "applied_delta", tables_dir, WEIGHT_BASE)
+    load_delta_catalog(spark, tables_dir, f"{root}/delta")
+    delta = {part: read_stored(spark, f"{root}/delta/{part}") for part in DELTA_PARTS}
+    tables = load_catalog_tables(spark, tables_dir)
+    merged = replace(
+        tables,
+        products=tables.products.unionByName(delta["products"]).dropDuplicates(["product_id"]),
+        group_members=tables.group_members.unionByName(delta["groups"]),
+        category_members=tables.category_members.unionByName(delta["categories"]),
+        similar_links=tables.similar_links.unionByName(delta["similar"].drop("position")),
+        reviews=tables.reviews.unionByName(delta["reviews"].drop("file_name", "line_no")
+                                           .withColumn("review_date", F.col("review_date").cast("string"))))
+    graph = CatalogGraph(merged)
+    graph.copurchase_weights = merge_copurchase_delta(spark, tables_dir, f"{root}/copurchase_weights")
+    store_graph(graph, root)
+    stored = load_stored_graph(spark, root)
+    asins = merged.products.select(F.col("asin").alias("similar_asin")).distinct()
+    count = F.count(F.lit(1))
+    parts = [
+        stored["product_groups"].groupBy("product_id").agg(F.count("group_name").alias("groups")),
+        stored["product_categories"].groupBy("product_id").agg(F.count("category").alias("categories")),
+        merged.similar_links.join(asins, "similar_asin", "left_semi").groupBy("product_id").agg(count.alias("similar")),
+        stored["reviews"].groupBy("product_id").agg(count.alias("reviews")),
+        stored["copurchases"].groupBy(F.col("src").alias("product_id")).agg(
+            count.alias("copurchased"), F.sum("frequency").alias("frequency")),
+    ]
+    new = delta["products"].select("product_id", F.lit(True).alias("from_delta")).distinct()
+    out = stored["product_scores"].select("product_id", "total_score").join(new, "product_id", "left")
+    for part in parts:
+        out = out.join(part, "product_id", "left")
+    return out.fillna(False, ["from_delta"]).fillna(0).select(
+        "product_id", "from_delta", "groups", "categories", "similar", "reviews", "copurchased", "frequency", "total_score")
 
 
 def load_stored_graph(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from productgraph.operators import audit, catalog, detail, reviewers, scoring, trends
+from productgraph.operators import audit, catalog, detail, recommendations, reviewers, scoring, trends
 from productgraph.operators import graph as g
 from productgraph.operators.requests import for_route, resolve_products
 from productgraph.plans.graph import CatalogGraph
+from productgraph.sources.tables import read_table
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> CatalogGraph:
@@ -48,6 +49,11 @@ def strong_copurchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _graph(spark, tables_dir).strong_edges
 
 
+def copurchase_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return g.copurchase_changes(graph.tables.copurchase_edges, graph.products)
+
+
 def entity_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _graph(spark, tables_dir).tables
     return g.entity_vertices(t.group_members, t.category_members, t.reviews)
@@ -78,6 +84,17 @@ def trending_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.trending_products(edges, graph.products, graph.scores)
 
 
+def trending_products_by_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return trends.trending_by_request(read_table(spark, tables_dir, "trending_requests"), graph.review_edges,
+                                      graph.products, graph.scores)
+
+
+def recommend_for_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return recommendations.recommend_for_reviewers(graph.review_edges, graph.strong_edges, graph.products, graph.scores)
+
+
 def group_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = _graph(spark, tables_dir)
     return trends.group_leaderboard(graph.group_links, graph.products, graph.scores)

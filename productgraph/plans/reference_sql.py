@@ -84,6 +84,42 @@ SELECT CAST(row_number() OVER (ORDER BY c.review_count DESC, s.total_score DESC,
        c.product_id, s.asin, s.title, c.review_count, s.total_score
 FROM counts c JOIN scored s USING (product_id)
 ORDER BY c.review_count DESC, s.total_score DESC, c.product_id LIMIT 10""")
+TRENDING_PRODUCTS_BY_REQUEST_SQL = _with("""
+, ranked AS (
+    SELECT q.request_id, r.product_id, count(*) AS review_count, any_value(s.total_score) AS total_score,
+           row_number() OVER (PARTITION BY q.request_id
+                              ORDER BY count(*) DESC, any_value(s.total_score) DESC, r.product_id) AS rank
+    FROM trending_requests q JOIN rev r ON r.review_date BETWEEN q.start_date AND q.end_date
+    JOIN scores s USING (product_id) GROUP BY q.request_id, r.product_id)
+SELECT request_id, rank, product_id, asin, title, review_count, total_score
+FROM ranked JOIN catalog_products USING (product_id) WHERE rank <= 10""")
+RECOMMEND_FOR_REVIEWERS_SQL = _with("""
+, seen AS (SELECT DISTINCT customer_id, product_id FROM rev),
+reached AS (
+    SELECT customer_id, e.dst AS product_id, sum(e.frequency) AS strength
+    FROM seen JOIN strong e ON e.src = seen.product_id GROUP BY ALL),
+ranked AS (
+    SELECT c.*, s.total_score,
+           row_number() OVER (PARTITION BY customer_id ORDER BY strength DESC, total_score DESC, product_id) AS rank
+    FROM reached c ANTI JOIN seen USING (customer_id, product_id) JOIN scores s USING (product_id))
+SELECT customer_id, rank, product_id, asin, title, strength, total_score
+FROM ranked JOIN catalog_products USING (product_id) WHERE rank <= 10""")
+COPURCHASE_CHANGES_SQL = """
+WITH snaps AS (SELECT snapshot, lead(snapshot) OVER (ORDER BY snapshot) AS later
+               FROM (SELECT DISTINCT snapshot FROM copurchase_edges)),
+held AS (SELECT DISTINCT snapshot, src, dst FROM copurchase_edges
+         WHERE src IN (SELECT product_id FROM catalog_products) AND dst IN (SELECT product_id FROM catalog_products))
+SELECT s.later AS snapshot, src, dst, 'dropped' AS change
+FROM held h JOIN snaps s USING (snapshot)
+WHERE s.later IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM held x WHERE x.snapshot = s.later AND x.src = h.src AND x.dst = h.dst)
+UNION ALL
+SELECT h.snapshot, src, dst, 'added'
+FROM held h JOIN snaps s ON s.later = h.snapshot
+WHERE NOT EXISTS (SELECT 1 FROM held x WHERE x.snapshot = s.snapshot AND x.src = h.src AND x.dst = h.dst)"""
+APPROX_TOP_COPURCHASE_TARGETS_SQL = """
+SELECT dst, count(*) AS estimated_count FROM copurchase_edges GROUP BY dst
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM copurchase_edges)"""
 GROUP_LEADERBOARD_SQL = _with("""
 , ranked AS (
     SELECT g.group_name, s.product_id, s.title, s.total_score,
@@ -394,6 +430,25 @@ _REFRESHED_GRAPH = (GRAPH_CTES
                     .replace("FROM catalog_products p JOIN scores", "FROM all_products p JOIN scores"))
 REFRESH_SCORES_WITH_DELTA_SQL = ("WITH " + _DELTA_INPUTS + _REFRESHED_GRAPH
                                  + "SELECT product_id, intrinsic_score, total_score FROM scores")
+APPLY_CATALOG_DELTA_SQL = ("WITH " + _DELTA_INPUTS + _REFRESHED_GRAPH + f""",
+all_groups AS (SELECT product_id, group_name FROM group_members UNION ALL
+               SELECT product_id, group_name FROM ({PARSE_DELTA_GROUPS_SQL})),
+all_categories AS (SELECT product_id, category FROM category_members UNION ALL
+                   SELECT product_id, category FROM ({PARSE_DELTA_CATEGORIES_SQL})),
+all_similar AS (SELECT product_id, similar_asin FROM similar_links UNION ALL
+                SELECT product_id, similar_asin FROM ({PARSE_DELTA_SIMILAR_SQL})),
+gn AS (SELECT product_id, count(DISTINCT group_name) AS groups FROM all_groups GROUP BY 1),
+cn AS (SELECT product_id, count(DISTINCT category) AS categories FROM all_categories GROUP BY 1),
+sn AS (SELECT product_id, count(*) AS "similar" FROM all_similar
+       WHERE similar_asin IN (SELECT asin FROM all_products) GROUP BY 1),
+rn AS (SELECT product_id, count(*) AS reviews FROM all_reviews GROUP BY 1),
+pn AS (SELECT src AS product_id, count(*) AS copurchased, sum(frequency) AS frequency FROM merged GROUP BY 1)
+SELECT product_id, product_id NOT IN (SELECT product_id FROM catalog_products) AS from_delta,
+       coalesce(groups, 0) AS groups, coalesce(categories, 0) AS categories, coalesce("similar", 0) AS "similar",
+       coalesce(reviews, 0) AS reviews, coalesce(copurchased, 0) AS copurchased,
+       CAST(coalesce(frequency, 0) AS BIGINT) AS frequency, total_score
+FROM scores LEFT JOIN gn USING (product_id) LEFT JOIN cn USING (product_id) LEFT JOIN sn USING (product_id)
+LEFT JOIN rn USING (product_id) LEFT JOIN pn USING (product_id)""")
 
 _CLEANED = """
 SELECT query_id, text,

@@ -24,6 +24,7 @@ RAW_LINES = _schema(("line_id", L), ("file_name", S), ("line_no", L), ("line", S
 SEARCH_QUERIES = _schema(("query_id", L), ("text", S))
 API_REQUESTS = _schema(("request_id", L), ("requested_at", T.TimestampType()), ("route", S), ("arg", S),
                        ("sort_by", S), ("sort_order", S), ("page", I), ("per_page", I), ("min_rating", D))
+TRENDING_REQUESTS = _schema(("request_id", L), ("start_date", T.DateType()), ("end_date", T.DateType()))
 EMBEDDINGS = _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I))
 
 INPUT_TABLES = {
@@ -36,6 +37,7 @@ INPUT_TABLES = {
     "raw_lines": RAW_LINES,
     "search_queries": SEARCH_QUERIES,
     "api_requests": API_REQUESTS,
+    "trending_requests": TRENDING_REQUESTS,
     "embeddings": EMBEDDINGS,
 }
 

@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("catalog_products", "group_members", "category_members", "similar_links", "product_reviews",
-          "copurchase_edges", "raw_lines", "search_queries", "api_requests", "embeddings")
+          "copurchase_edges", "raw_lines", "search_queries", "api_requests", "trending_requests", "embeddings")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -55,7 +55,6 @@ def test_heavy_copurchase_targets(spark, mid_dir):
     for r in edges:
         exact[r.dst] = exact.get(r.dst, 0) + 1
     got = {r.dst: r.estimated_count for r in sketches.approx_top_copurchase_targets(spark, mid_dir).collect()}
-    assert len(got) <= 100
-    assert {d for d, c in exact.items() if c >= 0.001 * total} <= set(got)
+    assert {d for d, c in exact.items() if c >= 0.001 * total} == set(got)
     for d, est in got.items():
         assert exact[d] <= est <= exact[d] + 0.0001 * total
