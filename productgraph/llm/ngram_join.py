@@ -1,30 +1,33 @@
 """Groups of texts whose sets of word shingles are similar, by adaptive multi-match prefixes.
 
 With one order for all shingles, two sets of Jaccard similarity s or more share
-a shingle among the first n - ceil(s n) + 1 of each (n: the set's size), and k
-shingles if both prefixes are k - 1 longer.  A frequent shingle, say from a
-licence, would make candidates of all texts that hold it.  So a prefix is
-lengthened by one for every frequent shingle in it and as many more matches are
-asked for: one of them must then be an infrequent shingle, and only those are
-looked up.  A text that has too few infrequent shingles looks up frequent ones
-after all.
+a shingle among the first p = n - ceil(s n) + 1 of each (n: the set's size), and
+k shingles if both prefixes are k - 1 longer.  A text looks up its first p
+shingles.  How many candidates that gives estimates its cost: the more there
+are, the longer a prefix it compares with theirs, and the more matches it asks
+for before two sets are verified.  Shingles that very many texts look up come
+last in the order, so that they are looked up only by texts of little else.
 
 Groups can be large, so their pairs are not written out.  Texts with equal sets
-are one node.  For each shingle looked up, all its nodes are compared with one
-of them, the centre, and linked nodes are merged.  What is left are pairs from
-different groups.  Jaccard distance is a metric: two nodes whose distances from
-the centre differ by more than 1 - s can't be linked, and the rest are compared.
+are one node.  Of all nodes of like size that look up a shingle, one is the
+centre; the others are compared with it, and linked nodes are merged.  What is
+left are pairs from different groups.  Jaccard distance is a metric: two nodes
+whose distances from the centre differ by more than 1 - s can't be linked, and
+the rest are compared.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from productgraph.llm.components import components
 from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, mix, per_doc, windows, word_spans
@@ -59,55 +62,80 @@ def _prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - -(-percent * sizes // 100) + 1
 
 
-def _nodes(texts: DataFrame, words: int) -> DataFrame:
-    """Each row's set as a node: its fingerprint (null for an empty set) and size."""
+def _sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """`shingle_sets`, the size of each text's set, and a fingerprint of it (its node)."""
+    values, docs = shingle_sets(block, words)
+    sizes = per_doc(docs, block.n)
+    at = np.append(0, np.cumsum(sizes))
+    sums = np.append(np.uint64(0), np.cumsum(mix(values), dtype=np.uint64))
+    return values, docs, sizes, mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The first 2p shingles of every text by fingerprint: those that may be looked up."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
-                values, docs = shingle_sets(block, words)
-                sizes = per_doc(docs, block.n)
-                sums = np.append(np.uint64(0), np.cumsum(mix(values), dtype=np.uint64))
-                at = np.append(0, np.cumsum(sizes))
-                node = mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                yield pa.record_batch([batch["doc_id"].slice(block.first, block.n), batch["row"].slice(block.first, block.n),
-                                       pa.array(node, mask=sizes == 0), pa.array(sizes)], ["doc_id", "row", "node", "size"])
+                values, docs, sizes, _ = _sets(block, words)
+                place = np.arange(len(values)) - np.searchsorted(docs, docs)
+                yield pa.record_batch([pa.array(values[place < 2 * _prefix_sizes(sizes, percent)[docs]].view(np.int64))],
+                                      ["shingle"])
 
-    return texts.select("doc_id", "row", "text").mapInArrow(found, "doc_id long, row long, node long, size long")
+    return texts.select("text").mapInArrow(found, "shingle long")
 
 
-def _lookups(texts: DataFrame, words: int, percent: int, frequent: np.ndarray | None) -> DataFrame:
-    """The shingles that each node looks up.  Without ``frequent`` they are twice as many, to find those that are."""
+def _nodes(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Each row's node (null for an empty set), its size, the p shingles to look up, and the first 2p - 1 in short."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
             for block in blocks(batch["text"]):
-                values, docs = shingle_sets(block, words)
-                sizes = per_doc(docs, block.n)
-                sums = np.append(np.uint64(0), np.cumsum(mix(values), dtype=np.uint64))
-                at = np.append(0, np.cumsum(sizes))
-                node = mix(sums[at[1:]] - sums[at[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                if common is not None and len(common):
-                    last = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
-                    order = np.lexsort((values, last, docs))
-                    values = values[order]
-                most = _prefix_sizes(sizes, percent) * (2 if common is None else 1)
-                taken = np.arange(len(values)) - at[docs] < most[docs]
-                owner = docs[taken]
-                yield pa.record_batch([pa.array(values[taken].view(np.int64)), pa.array(node[owner]), pa.array(sizes[owner])],
-                                      ["shingle", "node", "size"])
-
-    return texts.select("text").mapInArrow(found, "shingle long, node long, size long")
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (a, b) with the intersection and union size of their sets; ``texts`` has node and text."""
+                values, docs, sizes, node = _sets(block, words)
+                last = np.isin(values, common)
+                values = values[np.lexsort((values, last, docs))]
+                place = np.arange(len(values)) - np.searchsorted(docs, docs)
+                most = _prefix_sizes(sizes, percent)
+
+                def lists(taken: np.ndarray, kind) -> pa.ListArray:
+                    at = np.append(0, np.cumsum(per_doc(docs[taken], block.n))).astype(np.int32)
+                    return pa.ListArray.from_arrays(pa.array(at), pa.array(values[taken].view(np.int64).astype(kind)))
+
+                rows = (batch[c].slice(block.first, block.n) for c in ("doc_id", "row"))
+                yield pa.record_batch([*rows, pa.array(node, mask=sizes == 0), pa.array(sizes),
+                                       lists(place < most[docs], np.int64), lists(place < 2 * most[docs] - 1, np.int32)],
+                                      ["doc_id", "row", "node", "size", "lookups", "prefix"])
+
+    return texts.select("doc_id", "row", "text").mapInArrow(
+        found, "doc_id long, row long, node long, size long, lookups array<long>, prefix array<int>")
+
+
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Of ``pairs`` (a, b), those with as many matches in their lengthened prefixes as the pair's lower ``matches``."""
+    side = lambda n: prefixes.select(F.col("node").alias(n), F.struct("size", "matches", "prefix").alias(f"{n}_side"))
+    least, most = F.least("a_side.size", "b_side.size"), F.greatest("a_side.size", "b_side.size")
+    shared = F.size(F.array_intersect("a_side.prefix", "b_side.prefix"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(least * 100 >= most * percent)
+            .where(shared >= F.least("a_side.matches", "b_side.matches")).select("a", "b"))
+
+
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Compressed texts, as they travel to where they are compared."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``pairs`` (a, b) of nodes with the sizes of their sets' intersection and union, counted in full."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             sides = []
             for name in ("left", "right"):
-                parts = [(x, d + block.first) for block in blocks(batch[name]) for x, d in [shingle_sets(block, words)]]
+                column = pa.array([unpack(x).decode() for x in batch[name].to_pylist()], pa.string())
+                parts = [(x, d + block.first) for block in blocks(column) for x, d in [shingle_sets(block, words)]]
                 sides.append([np.concatenate(x) for x in zip(*parts)])
             (x, of_x), (y, of_y) = sides
             n = batch.num_rows
@@ -118,10 +146,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch([batch["a"], batch["b"], pa.array(both), pa.array(per_doc(rows, n) - both)],
                                   ["a", "b", "shared", "total"])
 
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    chosen = nodes.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
+    needed = texts.select("row", _packed("text").alias("packed")).join(chosen, "row")
+    left = needed.select(F.col("node").alias("a"), F.col("packed").alias("left"))
+    right = needed.select(F.col("node").alias("b"), F.col("packed").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        measured, "a long, b long, shared long, total long")
+        measured, "a long, b long, shared long, total long").distinct()
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,43 +171,57 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    nodes = stored(_nodes(texts, words), "nodes")
-
-    counts = stored(_lookups(texts, words, percent, None).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-                    .where("n > 1"), "counts")
-    lookups = nodes.agg(F.sum(2 * (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))).first()[0] or 0
-    frequent = counts.where(F.col("n") > max(1, lookups * FREQUENT_SHARE)).select("shingle").toPandas()["shingle"]
-    frequent = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
-
-    found = _lookups(texts, words, percent, frequent).distinct()
-    centres = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("centre")).where("n > 1")
-    postings = stored(found.join(centres.select("shingle", "centre"), "shingle"), "postings")
-    wanted = postings.select("node").distinct()
-    chosen = nodes.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node")
-    involved = stored(texts.join(chosen, "row").select("node", "text").dropDuplicates(["node"]), "texts")
+    seen = Observation()
+    counts = stored(_first_shingles(texts, words, percent).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+                    .observe(seen, F.sum("n").alias("all")).where("n > 1"), "counts")
+    frequent = counts.where(F.col("n") > max(1, (seen.get["all"] or 0) * FREQUENT_SHARE)).select("shingle").toPandas()
+    frequent = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
+    nodes = stored(_nodes(texts, words, percent, frequent), "nodes")
+
+    # Nodes that look up a shingle, by bands of size: similar ones are in one band or in two that touch.
+    lookups = nodes.where("node IS NOT NULL").select(F.explode("lookups").alias("shingle"), "node", "size")
+    shared = lookups.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    band = F.floor(F.log("size") / -math.log(min(percent, 99.9) / 100) + 1e-9)
+    banded = stored(lookups.join(shared, "shingle", "left_semi").distinct()
+                    .withColumn("band", F.explode(F.array(band, band + 1))), "banded")
+    centres = (banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("centre"))
+               .where("n > 1"))
+    postings = stored(banded.join(centres, ["shingle", "band"]), "postings")
+    cost = postings.groupBy("node").agg(F.sum(F.col("n") - 1).alias("cost"))
+    lookup = F.size("lookups")
+    prefixes = stored(
+        nodes.select("node", "size", "lookups", "prefix").join(cost, "node").dropDuplicates(["node"])
+        .withColumn("matches", F.least(lookup, F.col("size") - lookup + 1, 1 + F.col("cost")).cast("int"))
+        .select("node", "size", "matches", F.slice("prefix", F.lit(1), lookup + F.col("matches") - 1).alias("prefix")), "prefixes")
 
     near = F.col("shared") * 100 >= F.col("total") * percent
-    measured = stored(_similar(postings.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
-                               .distinct(), involved, words), "stars")
+    stars = postings.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = stored(_promising(stars, prefixes, percent), "star_pairs")
+    measured = stored(_similar(stars, texts, nodes, words), "stars")
     groups = components(measured.where(near).select("a", "b"), f"{folder}/groups")
+
     distance = measured.select(F.col("a").alias("node"), F.col("b").alias("centre"),
                                (1 - F.col("shared") / F.col("total")).alias("distance"))
-    placed = stored(postings.join(distance, ["node", "centre"], "left").join(groups, "node", "left").select(
-        "shingle", "node", "size", F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        F.coalesce("component", "node").alias("component")), "placed")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    left = placed.join(mixed.select("shingle"), "shingle")
-    right = left.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distance", "component")))
-    pairs = left.join(right, "shingle").where(
-        (F.col("component") < F.col("component_2"))
-        & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent)
-        & (F.abs(F.col("distance") - F.col("distance_2")) <= 1 - percent / 100 + 1e-9)
-        & (F.col("distance") > 0) & (F.col("distance_2") > 0))     # the centre has been compared with all
-    rest = _similar(pairs.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct(), involved, words)
-    links = measured.where(near).select("a", "b").union(rest.where(near).select("a", "b"))
-    groups = components(links, f"{folder}/all")
-
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = stored(postings.where("node <> centre").join(distance, ["node", "centre"], "left").join(groups, "node", "left")
+                    .select("shingle", "band", "node", "size", "distance", F.coalesce("component", "node").alias("component")),
+                    "placed")
+    mixed = (placed.groupBy("shingle", "band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("shingle", "band"))
+    left = placed.join(mixed, ["shingle", "band"])
+    right = left.select("shingle", "band", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distance", "component")))
+    apart = F.abs(F.col("distance") - F.col("distance_2")) > 1 - percent / 100 + 1e-9
+    rest = left.join(right, ["shingle", "band"]).where(
+        (F.col("component") < F.col("component_2")) & ~F.coalesce(apart, F.lit(False))
+        & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent))
+    rest = stored(_promising(rest.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct(), prefixes, percent),
+                  "rest_pairs")
+    links = measured.where(near).select("a", "b")
+    if not rest.isEmpty():
+        links = links.union(_similar(rest, texts, nodes, words).where(near).select("a", "b"))
+        groups = components(links, f"{folder}/all")
+
+    grouped = nodes.select("doc_id", "node", "size").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
     lowest = grouped.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(lowest, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
