@@ -31,20 +31,27 @@ BATCHES = 4
 
 
 def _segments(texts: DataFrame, size: int) -> DataFrame:
-    """Every segment: its head, fingerprint, text, and first and last stretch."""
+    """Every segment: its head, fingerprint, text, and first and last stretch.
+
+    In periodic text equal segments follow each other; they are one row with the number of ``copies``.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 for heads, places, first, last in sampled(block, size):
                     docs = np.searchsorted(block.bounds, first, "right") - 1
                     whole = mix(fingerprints(block.data, first, last + size) + (places - first).astype(np.uint64))
+                    same = (whole[1:] == whole[:-1]) & (first[1:] == last[:-1] + 1) & (docs[1:] == docs[:-1])
+                    begin = np.flatnonzero(np.append(True, ~same)[:len(whole)])
+                    end = np.append(begin[1:], len(whole))[:len(begin)] - 1
+                    docs = docs[begin]
                     yield pa.record_batch([
-                        pa.array(heads.view(np.int64)), pa.array(whole.view(np.int64)),
+                        pa.array(heads[begin].view(np.int64)), pa.array(whole[begin].view(np.int64)),
                         batch["row"].slice(block.first, block.n).take(pa.array(docs)),
-                        pa.array(first - block.bounds[docs]), pa.array(last - block.bounds[docs])],
-                        ["head", "whole", "row", "first", "last"])
+                        pa.array(first[begin] - block.bounds[docs]), pa.array(last[end] - block.bounds[docs]),
+                        pa.array(end - begin + 1)], ["head", "whole", "row", "first", "last", "copies"])
 
-    return texts.mapInArrow(found, "head long, whole long, row long, first long, last long")
+    return texts.mapInArrow(found, "head long, whole long, row long, first long, last long, copies long")
 
 
 def _stretches(texts: DataFrame, size: int) -> DataFrame:
@@ -53,7 +60,7 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             wanted = batch["wanted"]
             counts = np.asarray(wanted.value_lengths())
-            head, whole, first, last, copies = (np.asarray(x) for x in wanted.flatten().flatten())
+            whole, first, last, copies = (np.asarray(x) for x in wanted.flatten().flatten())
             docs = np.repeat(np.arange(len(counts)), counts)
             for block in blocks(batch["text"]):
                 mine = np.flatnonzero((docs >= block.first) & (docs < block.first + block.n))
@@ -64,14 +71,17 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
                 starts = block.bounds[docs[of] - block.first] + first[of] + place
                 order = np.argsort(starts, kind="stable")
                 starts, of, place = starts[order], of[order], place[order]
-                values = mix(fingerprints(block.data, starts, starts + size) ^ head[of].view(np.uint64))
-                yield pa.record_batch([pa.array(x) for x in (values.view(np.int64), head[of], whole[of], place, copies[of])],
-                                      ["value", "head", "whole", "place", "copies"])
+                values = fingerprints(block.data, starts, starts + size).view(np.int64)
+                yield pa.record_batch([pa.array(x) for x in (values, whole[of], place, copies[of])],
+                                      ["value", "whole", "place", "copies"])
+
+    return texts.mapInArrow(found, "value long, whole long, place long, copies long")
+
 
-    return texts.mapInArrow(found, "value long, head long, whole long, place long, copies long")
+_RUNS = from_arrow_type(pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
 
 
-@F.arrow_udf("array<struct<first: long, last: long>>")
+@F.arrow_udf(_RUNS)
 def _runs(places: pa.Array) -> pa.Array:
     """Lists of places as runs of successive ones."""
     counts = np.asarray(places.value_lengths())
@@ -113,23 +123,24 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int =
     finally:
         index.drop()
     segments = spark.read.parquet(f"{folder}/segments")
-    (segments.groupBy("head", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "last")).alias("at"))
-     .write.parquet(f"{folder}/kinds"))
+    one = F.expr("first + (last - first + 1) div copies - 1").alias("last")
+    (segments.groupBy("whole").agg(F.first("head").alias("head"), F.sum("copies").alias("copies"),
+                                   F.min(F.struct("row", "first", one)).alias("at")).write.parquet(f"{folder}/kinds"))
     kinds = spark.read.parquet(f"{folder}/kinds")
     unsettled = kinds.join(kinds.where("copies = 1").select("head").distinct(), "head", "left_semi")
     wanted = unsettled.groupBy("at.row").agg(F.collect_list(F.struct(
-        "head", "whole", "at.first", "at.last", F.least("copies", F.lit(2)).alias("copies"))).alias("wanted"))
+        "whole", "at.first", "at.last", F.least("copies", F.lit(2)).alias("copies"))).alias("wanted"))
     _stretches(texts.join(wanted, "row").select("text", "wanted"), size).write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
     repeated = stretches.groupBy("value").agg(F.sum("copies").alias("n")).where("n > 1").select("value")
     partly = (stretches.where("copies = 1").join(repeated, "value", "left_semi")
-              .groupBy("head", "whole").agg(F.collect_list("place").alias("places")).withColumn("runs", _runs("places")))
-    settled = (kinds.where("copies > 1").select("head", "whole", F.lit(None).cast("array<struct<first: long, last: long>>").alias("runs"))
-               .union(partly.select("head", "whole", "runs")))
+              .groupBy("whole").agg(F.collect_list("place").alias("places")).withColumn("runs", _runs("places")))
+    settled = (kinds.where("copies > 1").select("whole", F.lit(None).cast(_RUNS).alias("runs"))
+               .union(partly.select("whole", "runs")))
     own = F.struct("first", "last")
     moved = F.transform("runs", lambda run: F.struct((run["first"] + F.col("first")).alias("first"),
                                                      (run["last"] + F.col("first")).alias("last")))
-    return (segments.join(settled, ["head", "whole"]).select("row", F.coalesce(moved, F.array(own)).alias("runs"))
+    return (segments.join(settled, "whole").select("row", F.coalesce(moved, F.array(own)).alias("runs"))
             .groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
