@@ -95,8 +95,8 @@ class MergeDropout:
         row = np.arange(count)
         while len(row):
             at = rank[row].argmin(1)
-            open_ = rank[row, at] < _NONE
-            row, at = row[open_], at[open_]
+            merges = rank[row, at] < _NONE
+            row, at = row[merges], at[merges]
             if self._limit:
                 skip = _draws(salts[row], at - 1, self._sizes[whole[row, at]]) < np.uint64(self._limit)
                 rank[row[skip], at[skip]] = _NONE
@@ -113,7 +113,8 @@ class MergeDropout:
             whole[r, leads], rank[r, leads] = self._merge(parts[r, leads], parts[r, a])
         return parts[:, 1:-1]
 
-    def _segments(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _segments(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
+                  salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of many words in a row, and how many each has."""
         self._add_characters(np.unique(codes))
         out: list[list[int]] = [[]] * len(starts)

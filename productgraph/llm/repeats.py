@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,11 +115,8 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int =
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _row().alias("row"))
     index = SuffixIndex(spark, size)
     try:
-        found = [name for b in range(batches)
-                 for name in index.add(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == b))]
-        heads = spark.table(found[0])
-        for name in found[1:]:
-            heads = heads.union(spark.table(name))
+        heads = reduce(DataFrame.union, [index.add(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == b))
+                                         for b in range(batches)])
         _segments(texts, size).join(heads.distinct(), "head", "left_semi").write.parquet(f"{folder}/segments")
     finally:
         index.drop()

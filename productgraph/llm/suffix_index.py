@@ -86,13 +86,16 @@ class SuffixIndex:
         return (texts.select("text").mapInArrow(heads, "head long, n long").groupBy("head").agg(F.sum("n").alias("n"))
                 .repartition(self._buckets, "head"))
 
-    def add(self, texts: DataFrame) -> list[str]:
-        """Index a batch; tables of the heads that it repeats, in itself or from earlier batches."""
+    def add(self, texts: DataFrame) -> DataFrame:
+        """Index a batch; returns the heads that it repeats, in itself or from earlier batches.
+
+        They are read from the arrays when needed, at the latest before `drop`.
+        """
         size, new = 1, self._store(self._array(texts))
         read = self._spark.table
-        found = [self._store(read(new).where("n > 1").select("head"))]
+        found = read(new).where("n > 1").select("head")
         for level in self._levels.values():
-            found.append(self._store(read(new).join(read(level), "head").select("head")))
+            found = found.union(read(new).join(read(level), "head").select("head"))
         while size in self._levels:
             old = read(self._levels.pop(size)).withColumnRenamed("n", "m")
             new = self._store(read(new).join(old, "head", "full").select(
