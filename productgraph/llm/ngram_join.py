@@ -33,7 +33,8 @@ from productgraph.llm.components import components
 from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, mix, per_doc, windows, word_spans
 from productgraph.session import shared_dir
 
-FREQUENT_SHARE = 2 ** -16      # a shingle with more of all lookups is frequent; so at most 2**16 are
+_PAIRS = 200                   # pairs of texts that a task compares at once
+FREQUENT_SHARE = 2 ** -20      # a shingle with more of all lookups is frequent; so at most 2**20 are
 
 
 def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,9 @@ def _nodes(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
         for batch in batches:
             for block in blocks(batch["text"]):
                 values, docs, sizes, node = _sets(block, words)
-                last = np.isin(values, common)
+                last = np.zeros(len(values), bool)
+                if len(common):
+                    last = common[np.minimum(np.searchsorted(common, values), len(common) - 1)] == values
                 values = values[np.lexsort((values, last, docs))]
                 place = np.arange(len(values)) - np.searchsorted(docs, docs)
                 most = _prefix_sizes(sizes, percent)
@@ -132,19 +135,20 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int) -
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            sides = []
-            for name in ("left", "right"):
-                column = pa.array([unpack(x).decode() for x in batch[name].to_pylist()], pa.string())
-                parts = [(x, d + block.first) for block in blocks(column) for x, d in [shingle_sets(block, words)]]
-                sides.append([np.concatenate(x) for x in zip(*parts)])
-            (x, of_x), (y, of_y) = sides
-            n = batch.num_rows
-            values, rows = np.append(x, y), np.append(of_x, of_y)
-            order = np.lexsort((values, rows))
-            values, rows = values[order], rows[order]
-            both = per_doc(rows[1:][(values[1:] == values[:-1]) & (rows[1:] == rows[:-1])], n)
-            yield pa.record_batch([batch["a"], batch["b"], pa.array(both), pa.array(per_doc(rows, n) - both)],
-                                  ["a", "b", "shared", "total"])
+            for start in range(0, batch.num_rows, _PAIRS):
+                some = batch.slice(start, _PAIRS)
+                values, rows = [], []
+                for name in ("left", "right"):
+                    for block in blocks(pa.array([unpack(x).decode() for x in some[name].to_pylist()], pa.string())):
+                        found, docs = shingle_sets(block, words)
+                        values.append(found)
+                        rows.append(docs + block.first)
+                values, rows = np.concatenate(values), np.concatenate(rows)
+                order = np.lexsort((values, rows))
+                values, rows = values[order], rows[order]
+                both = per_doc(rows[1:][(values[1:] == values[:-1]) & (rows[1:] == rows[:-1])], some.num_rows)
+                yield pa.record_batch([some["a"], some["b"], pa.array(both), pa.array(per_doc(rows, some.num_rows) - both)],
+                                      ["a", "b", "shared", "total"])
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = nodes.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
@@ -175,7 +179,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     counts = stored(_first_shingles(texts, words, percent).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
                     .observe(seen, F.sum("n").alias("all")).where("n > 1"), "counts")
     frequent = counts.where(F.col("n") > max(1, (seen.get["all"] or 0) * FREQUENT_SHARE)).select("shingle").toPandas()
-    frequent = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
+    frequent = np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
     nodes = stored(_nodes(texts, words, percent, frequent), "nodes")
 
     # Nodes that look up a shingle, by bands of size: similar ones are in one band or in two that touch.
