@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from productgraph.llm.text_blocks import Block, blocks, running_sums, span_values
 from productgraph.session import shuffle_partitions
 
-_SLICE = 1 << 20               # positions looked at together, so that a long text needs no more memory
+_SLICE = 1 << 19               # positions looked at together, so that a long text needs no more memory
 _LOW = np.uint64((1 << 22) - 1)
 
 
