@@ -10,8 +10,9 @@ last in the order, so that they are looked up only by texts of little else.
 
 Groups can be large, so their pairs are not written out.  Texts with equal sets
 are one node.  Of all nodes of like size that look up a shingle, one is the
-centre; the others are compared with it, and linked nodes are merged.  What is
-left are pairs from different groups.  Jaccard distance is a metric: two nodes
+centre, and of many nodes a few (their logarithm) are; the others are compared
+with them, and linked nodes are merged.  What is left are pairs from different
+groups.  Jaccard distance is a metric: two nodes
 whose distances from the centre differ by more than 1 - s can't be linked, and
 the rest are compared.
 """
@@ -33,6 +34,7 @@ from productgraph.llm.components import components
 from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, mix, per_doc, windows, word_spans
 from productgraph.session import shared_dir
 
+_CENTRES = 12                  # most centres of the nodes that look up one shingle
 _PAIRS = 200                   # pairs of texts that a task compares at once
 FREQUENT_SHARE = 2 ** -20      # a shingle with more of all lookups is frequent; so at most 2**20 are
 
@@ -188,8 +190,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     band = F.floor(F.log("size") / -math.log(min(percent, 99.9) / 100) + 1e-9)
     banded = stored(lookups.join(shared, "shingle", "left_semi").distinct()
                     .withColumn("band", F.explode(F.array(band, band + 1))), "banded")
-    centres = (banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("centre"))
-               .where("n > 1"))
+    several = F.array(*(F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k))) for k in range(_CENTRES)))
+    few = F.greatest(F.lit(1), F.least(F.lit(_CENTRES), F.floor(F.log2("n")).cast("int") - 1))
+    centres = (banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("n"), several.alias("centres")).where("n > 1")
+               .withColumn("centres", F.slice("centres", F.lit(1), few)).withColumn("centre", F.col("centres")[0]["node"]))
     postings = stored(banded.join(centres, ["shingle", "band"]), "postings")
     cost = postings.groupBy("node").agg(F.sum(F.col("n") - 1).alias("cost"))
     lookup = F.size("lookups")
@@ -199,7 +203,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         .select("node", "size", "matches", F.slice("prefix", F.lit(1), lookup + F.col("matches") - 1).alias("prefix")), "prefixes")
 
     near = F.col("shared") * 100 >= F.col("total") * percent
-    stars = postings.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = (postings.select("node", "size", F.explode("centres").alias("to")).where("node <> to.node")
+             .where(F.least("size", "to.size") * 100 >= F.greatest("size", "to.size") * percent)
+             .select(F.col("node").alias("a"), F.col("to.node").alias("b")).distinct())
     stars = stored(_promising(stars, prefixes, percent), "star_pairs")
     measured = stored(_similar(stars, texts, nodes, words), "stars")
     groups = components(measured.where(near).select("a", "b"), f"{folder}/groups")
