@@ -13,7 +13,8 @@ are one node.  Of all nodes of like size that look up a shingle, one is the
 centre; the others are compared with it, and linked nodes are merged.  What is
 left are pairs from different groups.  Jaccard distance is a metric: two nodes
 whose distances from the centre differ by more than 1 - s can't be linked, and
-the rest are compared.
+the rest are compared.  In a large group of loosely similar texts few are linked
+to the centre; the pairs that are left then grow with the square of the group.
 """
 
 from __future__ import annotations
