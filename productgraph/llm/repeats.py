@@ -2,7 +2,9 @@
 
 A byte goes if some string of ``size`` bytes that covers it also starts
 elsewhere, in the same text or another.  All is judged on the texts as they
-come in, so it doesn't matter which copy is seen first: every copy goes.
+come in, so it doesn't matter which copy is seen first: every copy goes.  On
+request one occurrence of each repeated string stays, so that nothing is lost
+to the corpus; it is chosen by document first, so a shared passage stays whole.
 
 `SuffixIndex` finds the heads that repeat.  Around each such suffix lies a
 *segment*: the stretches that chose it.  If a whole segment occurs twice, all
@@ -19,12 +21,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from productgraph.llm.suffix_index import SuffixIndex, sampled
-from productgraph.llm.text_blocks import blocks, fingerprints, mix
+from productgraph.llm.text_blocks import Block, blocks, fingerprints, mix
 from productgraph.session import shared_dir
 
 REPEAT_BYTES = 400
@@ -56,7 +58,10 @@ def _segments(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, size: int) -> DataFrame:
-    """Each stretch of the segments listed in ``wanted``: its fingerprint, segment, place in it, and copies (1 or 2)."""
+    """Each stretch of the segments listed in ``wanted``: its fingerprint, segment, place in it, and copies (1 or 2).
+
+    Also the row, and where the segment begins in it.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch["wanted"]
@@ -73,10 +78,11 @@ def _stretches(texts: DataFrame, size: int) -> DataFrame:
                 order = np.argsort(starts, kind="stable")
                 starts, of, place = starts[order], of[order], place[order]
                 values = fingerprints(block.data, starts, starts + size).view(np.int64)
-                yield pa.record_batch([pa.array(x) for x in (values, whole[of], place, copies[of])],
-                                      ["value", "whole", "place", "copies"])
+                yield pa.record_batch([*(pa.array(x) for x in (values, whole[of], place, copies[of], first[of])),
+                                       batch["row"].take(pa.array(docs[of]))],
+                                      ["value", "whole", "place", "copies", "first", "row"])
 
-    return texts.mapInArrow(found, "value long, whole long, place long, copies long")
+    return texts.mapInArrow(found, "value long, whole long, place long, copies long, first long, row long")
 
 
 _RUNS = from_arrow_type(pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))
@@ -102,13 +108,27 @@ def _row() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
 
-def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int = BATCHES) -> DataFrame:
+def _first_places(kinds: DataFrame, compared: DataFrame, stretches: DataFrame) -> DataFrame:
+    """For each row, runs of starts that are the first of their string; ``compared`` has the heads with several kinds."""
+    alone = (kinds.where("copies > 1").join(compared, "head", "left_anti")
+             .select("at.row", F.array(F.struct("at.first", "at.last")).alias("runs")))
+    firsts = (stretches.groupBy("value").agg(
+        F.sum("copies").alias("n"), F.min(F.struct("row", (F.col("first") + F.col("place")).alias("start"), "first")).alias("at"))
+        .where("n > 1").groupBy("at.row", "at.first").agg(F.collect_list("at.start").alias("starts")))
+    return (alone.union(firsts.select("row", _runs("starts")))
+            .groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("stay")))
+
+
+def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int = BATCHES,
+                 keep_one: bool = False) -> DataFrame:
     """Where repeated strings of ``size`` bytes start, for ``documents`` with ``doc_id`` and ``text``.
 
     Returns row (see `without_repeats`) and runs: the first and last place of
     successive starts, in bytes.  Documents without any are left out.  A null
     text is an empty one, and a repeated row is another copy of its text.
-    ``batches`` is how many batches the index takes the corpus in.
+    ``batches`` is how many batches the index takes the corpus in.  With
+    ``keep_one``, ``stay`` has the runs of those starts that are the first of
+    their string, by row and place.
     """
     spark = documents.sparkSession
     folder = f"{shared_dir(spark)}/repeats-{uuid.uuid4().hex}"
@@ -125,10 +145,15 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int =
     (segments.groupBy("whole").agg(F.first("head").alias("head"), F.sum("copies").alias("copies"),
                                    F.min(F.struct("row", "first", one)).alias("at")).write.parquet(f"{folder}/kinds"))
     kinds = spark.read.parquet(f"{folder}/kinds")
-    unsettled = kinds.join(kinds.where("copies = 1").select("head").distinct(), "head", "left_semi")
+    # Which of its places is a stretch's first is open wherever a head has several kinds of segments.
+    compared = (kinds.groupBy("head").count().where("count > 1").select("head") if keep_one
+                else kinds.where("copies = 1").select("head").distinct())
+    unsettled = kinds.join(compared, "head", "left_semi")
     wanted = unsettled.groupBy("at.row").agg(F.collect_list(F.struct(
         "whole", "at.first", "at.last", F.least("copies", F.lit(2)).alias("copies"))).alias("wanted"))
-    _stretches(texts.join(wanted, "row").select("text", "wanted"), size).write.parquet(f"{folder}/stretches")
+    (_stretches(texts.join(wanted, "row").select("row", "text", "wanted"), size)
+     .select("value", "whole", "place", "copies", *(["row", "first"] if keep_one else []))
+     .write.parquet(f"{folder}/stretches"))
     stretches = spark.read.parquet(f"{folder}/stretches")
     repeated = stretches.groupBy("value").agg(F.sum("copies").alias("n")).where("n > 1").select("value")
     partly = (stretches.where("copies = 1").join(repeated, "value", "left_semi")
@@ -138,30 +163,36 @@ def find_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int =
     own = F.struct("first", "last")
     moved = F.transform("runs", lambda run: F.struct((run["first"] + F.col("first")).alias("first"),
                                                      (run["last"] + F.col("first")).alias("last")))
-    return (segments.join(settled, "whole").select("row", F.coalesce(moved, F.array(own)).alias("runs"))
-            .groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    found = (segments.join(settled, "whole").select("row", F.coalesce(moved, F.array(own)).alias("runs"))
+             .groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    return found.join(_first_places(kinds, compared, stretches), "row", "left") if keep_one else found
 
 
 _CUT = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
 
-def _cut(text: Column, runs: Column, size: int, characters: bool) -> Column:
+def _covered(block: Block, runs: pa.Array, size: int, characters: bool) -> np.ndarray:
+    """Mask of the bytes of a block (or all of their ``characters``) that the strings starting in its texts' runs cover."""
+    runs = runs.slice(block.first, block.n)
+    counts = np.asarray(runs.value_lengths().fill_null(0))
+    first, last = (np.asarray(x) for x in runs.flatten().flatten())
+    base = np.repeat(block.bounds[:-1], counts)
+    edges = np.zeros(len(block.data) + 1, np.int32)
+    np.add.at(edges, base + first, 1)
+    np.add.at(edges, base + last + size, -1)
+    covered = np.cumsum(edges[:-1]) > 0
+    if characters and len(covered):
+        leads = np.flatnonzero((block.data & 0xC0) != 0x80)
+        covered = np.repeat(np.logical_or.reduceat(covered, leads), np.diff(np.append(leads, len(covered))))
+    return covered
+
+
+def _cut(text: Column, runs: Column, stay: Column, size: int, characters: bool) -> Column:
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        counts = np.asarray(runs.value_lengths().fill_null(0))
-        first, last = (np.asarray(x) for x in runs.flatten().flatten())
-        docs = np.repeat(np.arange(len(counts)), counts)
+    def cut(texts: pa.Array, runs: pa.Array, stay: pa.Array) -> pa.Array:
         parts = [pa.array([], _CUT)]
         for block in blocks(texts):
-            mine = (docs >= block.first) & (docs < block.first + block.n)
-            base = block.bounds[docs[mine] - block.first]
-            edges = np.zeros(len(block.data) + 1, np.int32)
-            np.add.at(edges, base + first[mine], 1)
-            np.add.at(edges, base + last[mine] + size, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            if characters and len(gone):
-                leads = np.flatnonzero((block.data & 0xC0) != 0x80)
-                gone = np.repeat(np.logical_or.reduceat(gone, leads), np.diff(np.append(leads, len(gone))))
+            gone = _covered(block, runs, size, characters) & ~_covered(block, stay, size, characters)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             begins = block.bounds[:-1][np.diff(block.bounds) > 0]
@@ -173,17 +204,22 @@ def _cut(text: Column, runs: Column, size: int, characters: bool) -> Column:
                 [kept.cast(pa.binary()), *(pa.array(np.diff(x)) for x in (block.bounds, removed, spans))], fields=list(_CUT)))
         return pa.concat_arrays(parts)
 
-    return cut(text, runs)
+    return cut(text, runs, stay)
 
 
 def without_repeats(documents: DataFrame, size: int = REPEAT_BYTES, batches: int = BATCHES,
-                    characters: bool = False) -> DataFrame:
+                    characters: bool = False, keep_one: bool = False) -> DataFrame:
     """Each of ``documents`` as a struct ``document``, and in ``cut`` what is left of its text.
 
     ``cut`` has kept (the remaining bytes), n_bytes, n_removed and n_spans
     (removed runs).  A cut may fall within a character; with ``characters`` the
-    rest of that character goes too.
+    rest of that character goes too.  With ``keep_one`` the first occurrence of
+    each repeated string stays whole, and only the others are cut.
     """
     rows = documents.select(F.struct("*").alias("document"), _row().alias("row"))
-    return rows.join(find_repeats(documents, size, batches), "row", "left").select(
-        "document", _cut(F.col("document.text"), F.col("runs"), size, characters).alias("cut"))
+    stay = F.lit(None).cast(_RUNS)
+    if keep_one:                                                 # of equal rows, only one holds first occurrences
+        rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
+        stay = F.when(F.col("copy") == 1, F.col("stay"))
+    return rows.join(find_repeats(documents, size, batches, keep_one), "row", "left").select(
+        "document", _cut(F.col("document.text"), F.col("runs"), stay, size, characters).alias("cut"))

@@ -37,3 +37,29 @@ def test_whole_characters(spark):
 
 def test_no_documents(documents):
     assert without_repeats(documents.limit(0), 50, 2).count() == 0
+
+
+def test_one_occurrence_stays(spark, documents, odd_texts):
+    texts = [(t or "").encode() for _, t in odd_texts]
+    for size, batches in ((60, 3), (200, 1)):
+        found = without_repeats(documents, size, batches, keep_one=True).select("document.*", "cut.*").collect()
+        kept = [bytes(r.kept) for r in found]
+        assert len(found) == len(texts)
+        strings = Counter(t[s:s + size] for t in texts for s in range(len(t) - size + 1))
+        left = {t[s:s + size] for t in kept for s in range(len(t) - size + 1)}
+        assert strings.keys() - left <= {s for s, n in strings.items() if n == 1}
+        assert sum(map(len, kept)) < sum(map(len, texts))
+
+
+def test_edited_versions_keep_the_shared_passage_once(spark):
+    # Made-up texts: numbered words, so that nothing but the passage recurs.
+    passage = " ".join(f"shared{k}" for k in range(60))
+    rows = [(i, " ".join([*(f"{i}a{k}" for k in range(60)), f"{i}{passage}{i}", *(f"{i}b{k}" for k in range(60))]))
+            for i in range(4)] + [(9, passage)] + 2 * [(10, "twice" * 60)] + 2 * [(11, passage.upper())]
+    found = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 200, 2, keep_one=True)
+    kept = [bytes(r.kept).decode() for r in found.select("cut.kept").collect()]
+    assert sum(passage in text for text in kept) == 1
+    assert sum(passage.upper() in text for text in kept) == 1                # equal rows
+    assert sum(len(text) for text in kept if "twice" not in text) == \
+        sum(len(text) for i, text in rows if i != 10) - 5 * len(passage)
+    assert sum("twice" in text for text in kept) == 1
