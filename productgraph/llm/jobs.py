@@ -43,7 +43,7 @@ def _merge_vocabulary() -> str:
 def encode_varied(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token ids with merge dropout, and whether they decode to the same text."""
     ids = _table(spark, tables_dir, "documents").select(
-        "doc_id", "text", merge_dropout.encode(F.col("text"), _merge_vocabulary()).alias("ids"))
+        "doc_id", "text", merge_dropout.encode(F.col("text"), _merge_vocabulary(), owner=F.col("doc_id")).alias("ids"))
     return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
                       (merge_dropout.decode(F.col("ids"), _merge_vocabulary()) == F.coalesce("text", F.lit("")))
                       .alias("lossless"))

@@ -2,14 +2,16 @@
 
 A merge vocabulary joins neighbouring symbols in order of its scores, from an
 agenda of candidate merges.  With dropout each candidate is skipped with a set
-probability, decided by a keyed hash of the seed, the word and the candidate's
-place.  So one text has many segmentations, all of kinds that merging can
+probability, decided by a keyed hash of the seed, the text and the word's place
+in it.  So one text has many segmentations, all of kinds that merging can
 reach, and the same seed always gives the same one.
 
 No piece reaches over a line feed or from a word into the space after it, so
-words are segmented by themselves.  Each distinct word has a few draws, and a
-hash of what stands before an occurrence picks among them.  Words of one length
-go through their agendas side by side, as rows of an array.
+words are segmented by themselves.  Every occurrence of a word has draws of its
+own: how many candidates pass before each skip.  What a word becomes depends
+only on which of its candidates are skipped, so that is worked out once and
+copied to all occurrences that skip the same ones.  Words of one length go
+through their agendas side by side, as rows of an array.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from productgraph.llm.span_ids import SpanIds, flattened
 from productgraph.llm.text_blocks import Block, blocks, code_fingerprints, mix
 
 DROPOUT = 0.1
-DRAWS = 8                      # segmentations that occurrences of a word choose from
 _MOST_WORDS = 400_000
 _LONG = 64                     # characters from which a word has a heap of its own
 _CELLS = 1 << 18               # characters of words that are merged side by side
@@ -35,6 +36,7 @@ _NONE = np.int64(1) << 40      # rank of a pair that doesn't merge
 _SPACE = "▁"                   # how pieces write a space
 _LITERAL = "\ud800"            # stands for that character in a text; it can't occur in one itself
 _MASK = (1 << 64) - 1
+_STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MergeDropout:
@@ -57,8 +59,8 @@ class MergeDropout:
                 spelled.append(piece.replace(_SPACE, " ").encode())
         self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self._begin = np.append(0, np.cumsum([len(x) for x in spelled]))
-        self._limit, self._seed = min(int(dropout * (1 << 64)), _MASK), seed & _MASK
-        self._words = SpanIds(_MOST_WORDS)
+        self._dropout, self._seed = dropout, mix(np.array([seed & _MASK], np.uint64))
+        self._words, self._skipping = SpanIds(_MOST_WORDS), SpanIds(_MOST_WORDS)
         # A symbol is a piece, or a character that is none; the latter are spelled in bytes.
         self._symbols = np.full(0x110000, -1, np.int64)
         self._spell: list[list[int]] = [[i] for i in range(model.get_piece_size())]
@@ -72,7 +74,9 @@ class MergeDropout:
                        for piece, i in self._ids.items() for k in range(1, len(piece))
                        if symbol(piece[:k]) >= 0 and symbol(piece[k:]) >= 0)
         self._pairs, self._ranks, self._merged = (np.array(x, np.int64) for x in zip(*pairs))
-        self._sizes = np.array([len(model.id_to_piece(i)) for i in range(model.get_piece_size())])
+        self._joins = np.zeros(model.get_piece_size(), np.int64)            # merges that lead to a piece
+        for piece, i in self._ids.items():
+            self._joins[i] = len(piece) - 1
 
     def _add_characters(self, codes: np.ndarray) -> None:
         for code in codes[self._symbols[codes] < 0].tolist():
@@ -85,23 +89,24 @@ class MergeDropout:
         at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
         return self._merged[at], np.where((self._pairs[at] == key) & (left >= 0) & (right >= 0), self._ranks[at], _NONE)
 
-    def _side_by_side(self, codes: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """Symbols of words of one length (rows of ``codes``) after all merges; -1 where one was merged away."""
+    def _side_by_side(self, codes: np.ndarray, skips: np.ndarray) -> np.ndarray:
+        """Symbols of words of one length (rows of ``codes``) after all merges; -1 where one was merged away.
+
+        A row of ``skips`` has the numbers of the candidates that the word skips.
+        """
         count, n = codes.shape
         parts = np.full((count, n + 2), -1, np.int64)            # with an end on either side
         parts[:, 1:-1] = self._symbols[codes]
         after, before = np.tile(np.arange(1, n + 3), (count, 1)), np.tile(np.arange(-1, n + 1), (count, 1))
         whole, rank = self._merge(parts[:, :-1], parts[:, 1:])
-        row = np.arange(count)
+        row, number = np.arange(count), -1
         while len(row):
+            number += 1
             at = rank[row].argmin(1)
             merges = rank[row, at] < _NONE
             row, at = row[merges], at[merges]
-            if self._limit:
-                skip = _draws(salts[row], at - 1, self._sizes[whole[row, at]]) < np.uint64(self._limit)
-                rank[row[skip], at[skip]] = _NONE
-            else:
-                skip = np.zeros(len(row), bool)
+            skip = (skips[row] == number).any(1)
+            rank[row[skip], at[skip]] = _NONE
             r, a = row[~skip], at[~skip]
             gone = after[r, a]
             parts[r, a], parts[r, gone] = whole[r, a], -1
@@ -114,10 +119,11 @@ class MergeDropout:
         return parts[:, 1:-1]
 
     def _segments(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
-                  salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of many words in a row, and how many each has."""
+                  skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words in a row, and how many each has; ``skips`` as in `_side_by_side`."""
         self._add_characters(np.unique(codes))
-        out: list[list[int]] = [[]] * len(starts)
+        out, stored = [], 0
+        begin, length = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         order = np.argsort(sizes, kind="stable")
         ends = np.append(np.flatnonzero(np.diff(sizes[order])) + 1, len(order))
         at = 0
@@ -128,22 +134,35 @@ class MergeDropout:
                 at += len(rows)
                 text = codes[starts[rows][:, None] + np.arange(n)]
                 if n >= _LONG:
-                    for row, word in zip(rows.tolist(), text):
-                        out[row] = self.segment(word.tobytes().decode("utf-32-le"), int(salts[row]))
-                    continue
-                parts = self._side_by_side(text, salts[rows])
-                which, _ = np.nonzero(parts >= 0)
-                found = [self._spell[x] for x in parts[parts >= 0].tolist()]
-                cuts = np.searchsorted(which, np.arange(len(rows) + 1)).tolist()
-                for row, a, b in zip(rows.tolist(), cuts, cuts[1:]):
-                    out[row] = [i for part in found[a:b] for i in part]
-        return flattened(out)
-
-    def segment(self, word: str, salt: int) -> list[int]:
-        """Ids of a word (spaces first), after all merges that ``salt`` doesn't skip."""
+                    ids, counts = flattened([self.segment(word.tobytes().decode("utf-32-le"), skips[row].tolist())
+                                                for row, word in zip(rows.tolist(), text)])
+                else:
+                    ids, counts = self._spelled_out(self._side_by_side(text, skips[rows]))
+                begin[rows], length[rows] = stored + np.cumsum(counts) - counts, counts
+                out.append(ids)
+                stored += len(ids)
+        return _in_order(out, begin, length), length
+
+    def _spelled_out(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of rows of symbols, and how many each row has; characters that are no pieces are spelled in bytes."""
+        row, _ = np.nonzero(parts >= 0)
+        ids = parts[parts >= 0]
+        strange = ids >= len(self._joins)
+        if strange.any():
+            spelled, size = flattened([self._spell[x] for x in ids[strange].tolist()])
+            times = np.ones(len(ids), np.int64)
+            times[strange] = size
+            row, ids, strange = (np.repeat(x, times) for x in (row, ids, strange))
+            ids[strange] = spelled
+        return ids.astype(np.uint32), np.bincount(row, minlength=len(parts))
+
+    def segment(self, word: str, skips: list[int]) -> list[int]:
+        """Ids of a word (spaces first) after all merges but those of the candidates numbered in ``skips``, in order."""
         parts = list(word.replace(_SPACE, _LITERAL).replace(" ", _SPACE))
         n, order, agenda = len(parts), self._order, []
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        number, coming = -1, iter(skips)
+        due = next(coming, None)
 
         def propose(left: int, right: int) -> None:
             whole = parts[left] + parts[right]
@@ -157,7 +176,9 @@ class MergeDropout:
             right = after[left]
             if right >= n or not parts[left] or parts[left] + parts[right] != whole:
                 continue                                         # one of the two has been merged since
-            if self._limit and _draws(*(np.array([x], np.uint64) for x in (salt, left, len(whole))))[0] < self._limit:
+            number += 1
+            if number == due:
+                due = next(coming, None)
                 continue
             parts[left], parts[right] = whole, ""
             after[left] = after[right]
@@ -174,8 +195,46 @@ class MergeDropout:
                 out.extend(self._bytes[b] for b in part.replace(_LITERAL, _SPACE).encode())
         return out
 
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a block's texts in a row, and where each text's begin (and the last one's end)."""
+    def _passed(self, salts: np.ndarray, skipped: np.ndarray | int) -> np.ndarray:
+        """How many candidates pass between two skips, if each is skipped with the set probability."""
+        if self._dropout >= 1:
+            return np.zeros(len(salts), np.int64)
+        even = ((mix(salts + np.uint64(1) + np.asarray(skipped, np.uint64) * _STRIDE) >> np.uint64(11)) + 0.5) / (1 << 53)
+        return np.minimum(np.log(even) / np.log1p(-self._dropout), 1 << 40).astype(np.int64)
+
+    def _varied(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray,
+                salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's begin; each skips what its salt says."""
+        parts, stored = [], 0
+        begin, length = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        for word in np.flatnonzero(sizes >= _LONG).tolist():     # these hardly ever skip the same candidates
+            a, n = int(starts[word]), int(sizes[word])
+            skips = np.cumsum(self._passed(np.repeat(salts[word], 3 * n), np.arange(3 * n)) + 1) - 1
+            ids = self.segment(codes[a:a + n].tobytes().decode("utf-32-le"), skips[skips < 3 * n].tolist())
+            begin[word], length[word] = stored, len(ids)
+            parts.append(np.array(ids, np.uint32))
+            stored += len(ids)
+        words = np.flatnonzero(sizes < _LONG)
+        keys, skips, due = keys[words], np.zeros((len(words), 0), np.int64), self._passed(salts[words], 0)
+        while len(words):
+            memory = self._skipping if skips.shape[1] else self._words
+            ids, total = memory.gather(keys, lambda new: self._segments(
+                codes, starts[words[new]], sizes[words[new]], skips[new]))
+            begin[words], length[words] = stored + total[:-1], np.diff(total)
+            parts.append(ids)
+            stored += len(ids)
+            more = due < np.add.reduceat(self._joins[ids], total[:-1]) + skips.shape[1]      # is that candidate reached?
+            words, due = words[more], due[more]
+            keys = mix(keys[more] + (due + 1).astype(np.uint64) * _STRIDE)
+            skips = np.column_stack([skips[more], due])
+            due = due + 1 + self._passed(salts[words], skips.shape[1])
+        return _in_order(parts, begin, length), np.append(0, np.cumsum(length))
+
+    def encode(self, block: Block, owners: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a block's texts in a row, and where each text's begin (and the last one's end).
+
+        Equal texts have equal ids, unless ``owners`` has different numbers for them.
+        """
         filled = np.diff(block.bounds) > 0
         data = np.insert(block.data, block.bounds[:-1][filled], 32)          # a text begins like any other word
         bounds = block.bounds + np.append(0, np.cumsum(filled))
@@ -191,14 +250,17 @@ class MergeDropout:
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(codes))
         keys = code_fingerprints(codes, starts, ends)
-        if self._limit:
-            place = np.arange(len(starts)) - np.searchsorted(starts, bounds)[np.searchsorted(bounds, starts, "right") - 1]
-            ahead = np.where(place > 0, np.roll(keys, 1), 0)
-            draw = mix(ahead + place.astype(np.uint64) + np.uint64(self._seed)) % np.uint64(DRAWS)
-            keys = mix(keys + (draw + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-
-        ids, total = self._words.gather(keys, lambda new: self._segments(
-            codes, starts[new], (ends - starts)[new], keys[new] ^ np.uint64(self._seed)))
+        if self._dropout:
+            text = np.searchsorted(bounds, starts, "right") - 1
+            place = np.arange(len(starts)) - np.searchsorted(starts, bounds)[text]
+            own = code_fingerprints(codes, bounds[:-1], bounds[1:]) + self._seed
+            if owners is not None:
+                own = mix(own) + owners
+            ids, total = self._varied(codes, starts, ends - starts, keys,
+                                      mix(mix(own)[text] + place.astype(np.uint64) * _STRIDE))
+        else:
+            ids, total = self._words.gather(keys, lambda new: self._segments(
+                codes, starts[new], (ends - starts)[new], np.zeros((len(new), 0), np.int64)))
         return ids, total[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,10 +272,10 @@ class MergeDropout:
         return np.delete(data, total[begin[:-1][filled]]), total[begin] - np.append(0, np.cumsum(filled))
 
 
-def _draws(salts: np.ndarray, left: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """64 bits that depend on all three."""
-    return mix(salts ^ (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                        + size.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)))
+def _in_order(parts: list[np.ndarray], begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The ids of all words in a row, given where each word's lie in ``parts``."""
+    at = np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())
+    return np.concatenate([np.zeros(0, np.uint32), *parts])[at]
 
 
 @lru_cache(4)
@@ -221,23 +283,25 @@ def _load(path: str, dropout: float, seed: int) -> MergeDropout:
     return MergeDropout(path, dropout, seed)
 
 
-def encode(text: Column, vocabulary: str, dropout: float = DROPOUT, seed: int = 0) -> Column:
+def encode(text: Column, vocabulary: str, dropout: float = DROPOUT, seed: int = 0, owner: Column | None = None) -> Column:
     """Token ids of each text.
 
     ``vocabulary`` is the path of a SentencePiece merge model.  Without dropout
     the ids are that library's own, but for texts that hold the character which
     pieces write for a space: it is spelled in bytes here, so that it isn't
-    lost.  Empty and null texts have no ids.
+    lost.  Empty and null texts have no ids.  With dropout, equal texts have
+    equal ids unless ``owner``, such as a document's id, tells them apart.
     """
     @F.arrow_udf("array<int>")
-    def ids(column: pa.Array) -> pa.Array:
+    def ids(column: pa.Array, owners: pa.Array) -> pa.Array:
         coder, parts = _load(vocabulary, dropout, seed), [pa.array([], pa.list_(pa.int32()))]
+        numbers = owners.to_numpy(zero_copy_only=False).view(np.uint64)
         for block in blocks(column):
-            found, begin = coder.encode(block)
+            found, begin = coder.encode(block, numbers[block.first:block.first + block.n])
             parts.append(pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(found.astype(np.int32))))
         return pa.concat_arrays(parts)
 
-    return ids(text)
+    return ids(text, F.lit(0).cast("long") if owner is None else F.xxhash64(owner))
 
 
 def decode(ids: Column, vocabulary: str) -> Column:

@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
@@ -42,3 +44,21 @@ def test_everything_decodes_to_itself(documents, pieces_path):
         ids = documents.select("text", merge_dropout.encode(F.col("text"), pieces_path, dropout, 3).alias("ids"))
         assert ids.where(merge_dropout.decode(F.col("ids"), pieces_path) != F.coalesce("text", F.lit(""))).count() == 0
     assert documents.limit(0).select(merge_dropout.encode(F.col("text"), pieces_path)).count() == 0
+
+
+def test_every_occurrence_has_its_own_draw(pieces_path):
+    coder, pick, n = MergeDropout(pieces_path, 0.1, 0), random.Random(1), 20_000
+    pieces = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
+    for word in ("a", "the", "river", "international"):
+        [ids] = encoded(coder, [" ".join([word] * n)])
+        found = Counter(x.rstrip() for x in " ".join(pieces.id_to_piece(ids)).split("▁")[1:])
+        expected = Counter(" ".join(pieces.id_to_piece(coder.segment(f" {word}", [k for k in range(50) if pick.random() < 0.1])))[1:]
+                           for _ in range(n))
+        assert found.total() == n
+        assert all(abs(found[x] - expected[x]) < 0.02 * n for x in found | expected), word
+
+
+def test_equal_texts_of_different_owners(pieces_path):
+    [block] = blocks(pa.array(["some river runs past old mills"] * 200))
+    ids, begin = MergeDropout(pieces_path, 0.1, 0).encode(block, np.arange(200, dtype=np.uint64))
+    assert len({tuple(ids[a:b]) for a, b in zip(begin, begin[1:])}) > 50
