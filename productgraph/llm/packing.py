@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productgraph.llm import byte_bpe
@@ -20,6 +20,7 @@ from productgraph.llm.text_blocks import blocks
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def binary_pieces(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,3 +68,8 @@ def pack(documents: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Store packed sequences with one folder for each length."""
     sequences.write.partitionBy("length").parquet(path)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """What `write_buckets` stored, with the columns of `pack`; a filter on ``length`` reads only those folders."""
+    return spark.read.schema(SCHEMA).parquet(path).select(*(part.split()[0] for part in SCHEMA.split(", ")))
