@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productgraph.llm import (
-    lattice_lm, merge_dropout, ngram_join, packing, quality_classifier, quality_rules, repeats, threshold_search,
+    lattice_lm, lexical_search, merge_dropout, ngram_join, packing, quality_classifier, quality_rules, repeats, threshold_search,
     token_counts, warc,
 )
 from productgraph.session import shared_dir
@@ -97,6 +97,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threshold_search.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that share the most telling terms with each benchmark item."""
+    return lexical_search.top_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page in the shared checkpoint folder and read all records back."""
     folder = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"

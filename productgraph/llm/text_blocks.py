@@ -117,9 +117,9 @@ def code_fingerprints(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
 
 
-def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document (index in the block) of every word."""
-    word = ~IS_SPACE[block.data]
+def word_spans(block: Block, in_word: np.ndarray = ~IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document (index in the block) of every word; ``in_word`` tells for each byte value if it is part of one."""
+    word = in_word[block.data]
     opens, closes = word.copy(), word.copy()
     opens[1:] &= ~word[:-1]
     closes[:-1] &= ~word[1:]
