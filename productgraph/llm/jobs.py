@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from productgraph.llm import (
-    lattice_lm, lexical_search, merge_dropout, ngram_join, packing, quality_classifier, quality_rules, repeats, threshold_search,
-    token_counts, warc,
+    lattice_lm, lexical_search, merge_dropout, ngram_join, packing, quality_classifier, quality_rules, repeats, suffix_automata,
+    threshold_search, token_counts, warc,
 )
 from productgraph.session import shared_dir
 from productgraph.sources.tables import table_path
@@ -87,6 +87,12 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "document.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
 
 
+def remove_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that occur more than once."""
+    return suffix_automata.without_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "document.doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
 def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return ngram_join.similar_groups(_table(spark, tables_dir, "documents"), words=3, percent=90)
