@@ -6,10 +6,11 @@ node of the next, until one is left.  The languages' nodes are joined in the
 same way to a single root.
 
 Levels are built from runs of 4,096 successive nodes, twelve levels at a time,
-so no task holds more, however many leaves a language has.  Each node is stored
-with its parent and its sibling.  A recursive query then climbs from all leaves
-at once: every step joins the nodes reached to their parents, appends the
-sibling and folds the digest, so a changed row is known by another root.
+so no task holds more, however many leaves a language has.  Each node of a run
+is stored with the run's top as its parent, and with the siblings on the way
+there.  A recursive query then climbs from all leaves at once: every step joins
+the nodes reached to their parents, appends the siblings and folds the digest,
+so a changed row is known by another root.
 """
 
 from __future__ import annotations
@@ -29,20 +30,20 @@ from productgraph.session import shared_dir
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LEVELS = 12                    # built at once, from 2**12 nodes
-_NODES = ("tree long, n long, level int, place long, digest binary, parent_tree long, parent_level int, parent_place long, "
-          "sibling binary, sibling_first boolean")
+_NODE = "struct<tree:long,level:int,place:long>"
+_NODES = f"tree long, n long, node {_NODE}, parent {_NODE}, digest binary, siblings array<struct<first:boolean,digest:binary>>"
 
 CLIMB = """
-WITH RECURSIVE climb(leaf, node, step, sibling, folded) AS (
-    SELECT leaf, node, 0, CAST(NULL AS BINARY), received FROM {leaves}
+WITH RECURSIVE climb(leaf, node, siblings, folded) AS (
+    SELECT leaf, node, CAST(array() AS ARRAY<BINARY>), received FROM {leaves}
     UNION ALL
-    SELECT c.leaf, n.parent, c.step + 1, n.sibling,
-           unhex(sha2(lower(CASE WHEN n.sibling IS NULL THEN hex(c.folded)
-                                 WHEN n.sibling_first THEN concat(hex(n.sibling), hex(c.folded))
-                                 ELSE concat(hex(c.folded), hex(n.sibling)) END), 256))
+    SELECT c.leaf, n.parent,
+           concat(c.siblings, transform(filter(n.siblings, s -> s.digest IS NOT NULL), s -> s.digest)),
+           aggregate(n.siblings, c.folded, (below, s) -> unhex(sha2(lower(concat(
+               if(s.first, hex(s.digest), ''), hex(below), if(s.first OR s.digest IS NULL, '', hex(s.digest)))), 256)))
     FROM climb c JOIN {nodes} n ON n.node = c.node
 )
-SELECT leaf, step, sibling, folded FROM climb
+SELECT leaf, node, siblings, folded FROM climb
 """
 
 
@@ -60,41 +61,54 @@ def _parents(digests: list[bytes]) -> list[bytes]:
     return [sha256("".join(text[i:i + 2]).encode()).digest() for i in range(0, len(text), 2)]
 
 
+def _nodes(tree: int, level: int, places: np.ndarray) -> pa.StructArray:
+    same = lambda value, kind: pa.array(np.full(len(places), value), kind)
+    return pa.StructArray.from_arrays([same(tree, pa.int64()), same(level, pa.int32()), pa.array(places, pa.int64())],
+                                      ["tree", "level", "place"])
+
+
 def _grow(run: pa.Table, levels: int) -> pa.Table:
-    """The nodes above one run of successive nodes of a tree, for at most ``levels`` levels.
+    """The top of a run of successive nodes of a tree, at most ``levels`` levels up, and each node's way there.
 
-    Each node has its parent and its sibling, but for the topmost ones: they come back without a parent.
+    The top comes first and has no parent.  Runs begin at multiples of 2**levels.
     """
-    tree, n, level = (run[c][0].as_py() for c in ("tree", "n", "level"))
-    order = np.argsort(run["place"].to_numpy())
-    first = run["place"][int(order[0])].as_py()
-    digests = run["digest"].take(pa.array(order)).to_pylist()
-    rows = []
-    for _ in range(min(levels, (n - 1).bit_length())):
-        above = (n + 1) // 2
-        for i, digest in enumerate(digests):
-            place, pair = first + i, i ^ 1
-            parent = (0, 0, tree - 1) if above == 1 and tree else (tree, level + 1, place // 2)
-            rows.append((tree, n, level, place, digest, *parent, digests[pair] if pair < len(digests) else None, pair < i))
-        digests, first, n, level = _parents(digests), first // 2, above, level + 1
-    rows += [(tree, n, level, first + i, digest, None, None, None, None, None) for i, digest in enumerate(digests)]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
-    names = [field.split()[0] for field in _NODES.split(", ")]
-    return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names=names)
+    tree, n = run["tree"][0].as_py(), run["n"][0].as_py()
+    run = run.append_column("place", pa.chunked_array([run["node"].combine_chunks().field("place")])).sort_by("place")
+    level, places = run["node"][0].as_py()["level"], run["place"].to_numpy()
+    height = min(levels, (n - 1).bit_length())
+    built = [run["digest"].to_pylist()]
+    for _ in range(height):
+        built.append(_parents(built[-1]))
+    sizes = np.array([len(digests) for digests in built[:-1]], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    above = np.arange(len(run))[:, None] >> np.arange(height)
+    known = (above ^ 1) < sizes
+    siblings = pa.array([x for digests in built[:-1] for x in digests], pa.binary()).take(
+        pa.array((begins + (above ^ 1)).ravel(), mask=~known.ravel()))
+    first = pa.array((above & 1).ravel().astype(bool))
+    ways = pa.ListArray.from_arrays(pa.array(np.arange(len(run) + 1, dtype=np.int32) * height),
+                                    pa.StructArray.from_arrays([first, siblings], ["first", "digest"]))
+    n_above = -(-n >> height) if height else n
+    top = _nodes(0, 0, np.array([tree - 1])) if n_above == 1 and tree else _nodes(tree, level + height, places[:1] >> height)
+    return pa.table({
+        "tree": np.full(len(run) + 1, tree), "n": np.append(n_above, np.full(len(run), n)),
+        "node": pa.concat_arrays([top, _nodes(tree, level, places)]),
+        "parent": pa.concat_arrays([pa.nulls(1, top.type), top.take(pa.array(np.zeros(len(run), np.int64)))]),
+        "digest": pa.array([built[-1][0], *built[0]], pa.binary()), "siblings": pa.concat_arrays([pa.nulls(1, ways.type), ways])})
 
 
 def _build(level: DataFrame, levels: int, folder: str) -> DataFrame:
-    """Store all nodes of some trees, given their leaves (tree, n, level, place, digest), and read them.
+    """Store the nodes of some trees, given their leaves (tree, n, node, digest), and read them.
 
     A tree's top has no parent, and neither do the copies of nodes that one step hands on to the next (``n`` > 1).
     """
     spark, steps = level.sparkSession, []
     while not steps or not level.isEmpty():
         steps.append(f"{folder}/{len(steps)}")
-        (level.groupBy("tree", F.shiftright("place", levels).alias("run")).applyInArrow(lambda run: _grow(run, levels), _NODES)
-         .write.parquet(steps[-1]))
-        level = (spark.read.schema(_NODES).parquet(steps[-1]).where("parent_tree IS NULL AND n > 1")
-                 .select("tree", "n", "level", "place", "digest"))
+        (level.groupBy("tree", F.shiftright("node.place", levels).alias("run"))
+         .applyInArrow(lambda run: _grow(run, levels), _NODES).write.parquet(steps[-1]))
+        level = (spark.read.schema(_NODES).parquet(steps[-1]).where("parent IS NULL AND n > 1")
+                 .select("tree", "n", "node", "digest"))
     return spark.read.schema(_NODES).parquet(*steps)
 
 
@@ -129,29 +143,28 @@ def verify_rows(documents: DataFrame, received: dict[str, Column] | None = None,
     placed.withColumn("place", F.col("place") - 1).write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     trees = positions_within(placed.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), [], [F.col("lang").asc_nulls_first()], "tree")
-    node = F.when(F.col("n") == 1, F.struct(F.lit(0).cast("long").alias("tree"), F.lit(0).alias("level"), (F.col("tree") - 1).alias("place")))
+    node = lambda tree, place: F.struct(tree.cast("long").alias("tree"), F.lit(0).alias("level"), place.alias("place"))
+    joins = node(F.lit(0), F.col("tree") - 1)                    # a language's top is a leaf of the tree that joins them
+    leaf = node(F.col("tree"), F.col("place"))
     (placed.alias("l").join(trees.alias("t"), F.expr("l.lang <=> t.lang")).select("l.*", "t.n", "t.tree")
-     .withColumn("leaf", F.struct("tree", F.lit(0).alias("level"), "place")).withColumn("node", F.coalesce(node, "leaf"))
+     .select("doc_id", "tree", "n", "digest", "received", leaf.alias("leaf"), F.when(F.col("n") == 1, joins).otherwise(leaf).alias("node"))
      .write.parquet(f"{folder}/leaves"))
     leaves = spark.read.parquet(f"{folder}/leaves")
 
-    grown = _build(leaves.select("tree", "n", F.lit(0).alias("level"), "place", "digest"), levels, f"{folder}/languages")
-    tops = grown.where("parent_tree IS NULL AND n = 1").select("tree", "digest")
+    grown = _build(leaves.select("tree", "n", F.col("leaf").alias("node"), "digest"), levels, f"{folder}/languages")
+    tops = grown.where("parent IS NULL AND n = 1").select("tree", "digest")
     joined = _build(tops.select(F.lit(0).cast("long").alias("tree"), F.lit(tops.count()).cast("long").alias("n"),
-                                F.lit(0).alias("level"), (F.col("tree") - 1).alias("place"), "digest"), levels, f"{folder}/root")
-    root = joined.where("parent_tree IS NULL AND n = 1").first()
-    root = bytes(root["digest"]) if root else b""
-    nodes = grown.union(joined).where("parent_tree IS NOT NULL")
-    nodes = nodes.select(F.struct("tree", "level", "place").alias("node"), "sibling", "sibling_first",
-                         F.struct(F.col("parent_tree").alias("tree"), F.col("parent_level").alias("level"),
-                                  F.col("parent_place").alias("place")).alias("parent"))
+                                joins.alias("node"), "digest"), levels, f"{folder}/root")
+    root = joined.where("parent IS NULL AND n = 1").first()
+    digest, level = (bytes(root["digest"]), root["node"]["level"]) if root else (b"", 0)
+    # A tree of one node is its own top: there is no way up from it.
+    nodes = grown.union(joined).where("parent IS NOT NULL AND size(siblings) > 0").select("node", "parent", "siblings")
     with _all_rows(spark):
         spark.sql(CLIMB, leaves=leaves.select("leaf", "node", "received"), nodes=nodes).write.parquet(f"{folder}/climb")
-    text = lambda digest: F.lower(F.hex(digest))
-    siblings = F.array_sort(F.collect_list(F.when(F.col("sibling").isNotNull(), F.struct("step", "sibling"))))
-    climbed = (spark.read.parquet(f"{folder}/climb").groupBy("leaf")
-               .agg(F.max_by("folded", "step").alias("folded"), siblings.alias("siblings")))
+    climbed = (spark.read.parquet(f"{folder}/climb").where((F.col("node.tree") == 0) & (F.col("node.level") == level))
+               .select("leaf", "siblings", "folded"))
+    text = lambda value: F.lower(F.hex(value))
     return (leaves.join(climbed, "leaf").join(tops.select("tree", F.col("digest").alias("subroot")), "tree").select(
-        "doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), F.lit(root.hex()).alias("root"),
-        F.sha2(F.array_join(F.transform("siblings", lambda s: text(s["sibling"])), ""), 256).alias("proof_sha256"),
-        text("folded").alias("folded_root"), (F.col("folded") == F.lit(root)).alias("verified")))
+        "doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), F.lit(digest.hex()).alias("root"),
+        F.sha2(F.array_join(F.transform("siblings", text), ""), 256).alias("proof_sha256"),
+        text("folded").alias("folded_root"), (F.col("folded") == F.lit(digest)).alias("verified")))
