@@ -40,14 +40,15 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
 
 
 def train(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4, bins: int = 48,
-          rate: float = 0.15, ridge: float = 1.0, least: float = 5.0, monotone: dict[int, int] | None = None) -> FlatTrees:
+          rate: float = 0.15, ridge: float = 1.0, least: float = 0.07, monotone: dict[int, int] | None = None) -> FlatTrees:
     """Fit ``labels`` (0 or 1) with Newton steps on the logistic loss.
 
     ``monotone`` maps a feature to +1 or -1: with all else equal the score
     never falls (or never rises) as that feature grows.  A split against the
     direction isn't taken, and the two sides of a split on such a feature are
-    held on either side of their midpoint all the way down.  ``least`` is the
-    smallest sum of second derivatives a side may have.  Without rows, or with
+    held on either side of their midpoint all the way down.  The smallest sum of
+    second derivatives that a side may have is ``least`` times the square root
+    of that of all rows, so a small sample is split too.  Without rows, or with
     one class only, the trees are empty and every row gets the class share.
     """
     inner = 2 ** depth - 1
@@ -62,6 +63,7 @@ def train(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4,
     for feature, sign in (monotone or {}).items():
         signs[feature] = sign
     total = np.full(n, start)
+    least *= np.sqrt(n * share * (1 - share))
     out = FlatTrees(start, np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf),
                     np.zeros((trees, inner + 1)))
     for t in range(trees):
