@@ -43,7 +43,7 @@ class SpanIds:
         ids.frombytes(found.astype(np.uint32).tobytes())
         known.update(zip(distinct[new].tolist(), range(number, len(begin) - 1)))
         place = np.array([known[key] for key in listed], np.int64)[inverse]
-        table, start = np.array(ids, np.uint32), np.array(begin, np.int64)
+        table, start = np.frombuffer(ids, np.uint32), np.frombuffer(begin, np.int64)      # views: nothing is copied
         length = start[place + 1] - start[place]
         total = np.append(0, np.cumsum(length))
         return table[np.repeat(start[place] - total[:-1], length) + np.arange(total[-1])], total
