@@ -1 +1 @@
-"""Column expressions shared by the operators: dates, ordering, text, fuzzy scores and vectors."""
+"""Column expressions shared by the operators: dates, text and fuzzy scores."""

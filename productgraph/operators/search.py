@@ -1,9 +1,8 @@
 """Category search and semantic product search over whole tables of requests and queries.
 
-Fuzzy category search scores every typed request against the distinct
-category names by token-sort similarity.  Pairs are generated by an equi-join
-on compatible name lengths: a name can only reach the cut-off when its length
-lies within a fixed ratio of the query's, so all other pairs are never formed.
+Fuzzy category search compares typed requests with the distinct category names
+by token-sort similarity.  An index on the characters that names hold, and how
+often, finds the few names that can reach the cut-off for each typed text.
 
 Semantic search embeds cleaned queries and catalog names, finds the nearest
 categories, groups and titles (``vector_search``), and answers with direct
@@ -26,14 +25,46 @@ FUZZY_LIMIT = 15
 FUZZY_MIN_SCORE = 60
 
 
-def _length_band(min_score: float) -> tuple[float, float]:
-    """Name lengths (as multiples of the query length) that can still reach ``min_score``.
+def _least_shared(length: Column, min_score: float) -> Column:
+    """Characters that a text of this length shares with any other that reaches ``min_score``.
 
-    score <= 200 * min(la, lb) / (la + lb); the threshold is applied after
-    half-even rounding, so a score of min_score - 0.5 still counts.
+    A common subsequence of L characters scores 200 L / (la + lb), and the cut
+    comes after half-even rounding, so min_score - 0.5 still counts.  As L is no
+    more than lb, lb is at least la * s / (1 - s).
     """
     s = (min_score - 0.5) / 200.0
-    return s / (1.0 - s), (1.0 - s) / s
+    return F.ceil(s / (1.0 - s) * length - 1e-9)
+
+
+def _character_index(keys: DataFrame, frequency: DataFrame | None, min_score: float) -> tuple[DataFrame, DataFrame]:
+    """``marks`` of each distinct ``key``, the rarest first, and the table of how many keys hold a mark.
+
+    A mark is a character with the number of its occurrence in the key, so two
+    keys share as many marks as characters.  ``prefix`` is how many of its marks
+    a key has to look up: if two keys share enough characters, one of those is
+    among the marks that each looks up.
+    """
+    characters = F.array_sort(F.split("key", ""))
+    marks = F.transform(characters, lambda c, i: F.concat(c, (i - F.array_position(characters, c)).cast("string")))
+    each = keys.where("key <> ''").select("key").distinct().select("key", F.explode(marks).alias("mark"))
+    frequency = each.groupBy("mark").agg(F.count(F.lit(1)).alias("n")) if frequency is None else frequency
+    length = F.length("key")
+    return (each.join(frequency, "mark", "left").groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "mark"))).alias("marks"))
+            .select("key", F.col("marks.mark").alias("marks"),
+                    (length - _least_shared(length, min_score) + 1).cast("int").alias("prefix"))), frequency
+
+
+def similar_keys(typed: DataFrame, names: DataFrame, min_score: float) -> DataFrame:
+    """Pairs of ``key`` and ``name_key`` that share enough characters to reach ``min_score``."""
+    known, frequency = _character_index(names, None, min_score)
+    asked, _ = _character_index(typed, frequency, min_score)
+    lookups = lambda index: index.select("key", F.explode(F.slice("marks", F.lit(1), F.col("prefix"))).alias("mark"))
+    pairs = (lookups(asked).join(lookups(known).withColumnRenamed("key", "name_key"), "mark").select("key", "name_key").distinct()
+             .join(asked.select("key", F.col("marks").alias("_asked")), "key")
+             .join(known.select(F.col("key").alias("name_key"), F.col("marks").alias("_known")), "name_key"))
+    shared = F.size(F.array_intersect("_asked", "_known"))
+    return pairs.where(200.0 * shared >= (min_score - 0.5) * (F.size("_asked") + F.size("_known")) - 1e-6).select("key", "name_key")
 
 
 def fuzzy_categories(requests: DataFrame, categories: DataFrame, limit: int = FUZZY_LIMIT,
@@ -42,25 +73,19 @@ def fuzzy_categories(requests: DataFrame, categories: DataFrame, limit: int = FU
 
     Queries are trimmed and lower-cased; fewer than 2 characters gives no
     rows.  Names whose half-even rounded score is below ``min_score`` drop;
-    the order is unrounded score descending, then name.
+    the order is unrounded score descending, then name.  Each typed text is
+    scored once, however many requests repeat it.
     """
     q = F.lower(F.regexp_replace(F.col("arg"), r"^(?U)\s+|(?U)\s+$", ""))
-    req = (requests.select("request_id", q.alias("_q"))
-           .where(F.col("_q").isNotNull() & (F.length("_q") >= 2))
-           .withColumn("_qkey", token_sort_key(F.col("_q")))
-           .withColumn("_qlen", F.length("_qkey")))
-    low, high = _length_band(min_score)
-    lengths = req.select("request_id", "_qkey", "_qlen",
-                         F.explode(F.sequence(F.ceil(F.col("_qlen") * low).cast("int"),
-                                              F.floor(F.col("_qlen") * high).cast("int"))).alias("_clen"))
+    typed = (requests.select("request_id", q.alias("_q")).where(F.length("_q") >= 2)
+             .select("request_id", token_sort_key(F.col("_q")).alias("key")))
     names = (categories.select("category").where(F.col("category").isNotNull()).distinct()
-             .withColumn("_ckey", token_sort_key(F.col("category")))
-             .withColumn("_clen", F.length("_ckey")))
-    pairs = lengths.where(F.col("_qlen") > 0).join(names, "_clen")
-    scored = pairs.withColumn("score", token_sort_score(F.col("_qkey"), F.col("_ckey")))
-    kept = scored.where(F.bround("score", 0) >= F.lit(float(min_score)))
-    top = top_k_within(kept, ["request_id"], [F.col("score").desc(), F.col("category").asc()], limit)
-    return top.select("request_id", F.col("rank").cast("int").alias("rank"), "category", "score")
+             .withColumn("name_key", token_sort_key(F.col("category"))))
+    scored = (similar_keys(typed, names.select(F.col("name_key").alias("key")), min_score)
+              .withColumn("score", token_sort_score(F.col("key"), F.col("name_key")))
+              .where(F.bround("score", 0) >= F.lit(float(min_score))))
+    best = top_k_within(scored.join(names, "name_key"), ["key"], [F.col("score").desc(), F.col("category").asc()], limit)
+    return typed.join(best, "key").select("request_id", F.col("rank").cast("int").alias("rank"), "category", "score")
 
 
 def resolve_categories(fuzzy: DataFrame) -> DataFrame:
@@ -189,28 +214,14 @@ def _names(hits: DataFrame, kind: str) -> DataFrame:
 
 
 def summary_sentence(query: Column, categories: Column, groups: Column, count: Column, direct: Column) -> Column:
-    """The answer sentence: nothing found, direct title matches, or matched categories and groups.
-
-    Templates::
-
-        I couldn't find any products related to '<query>'. Try a different search term.
-        I found products that directly match your query '<query>'[, as well as products in <places>]. I've found <n> relevant products for you.
-        Based on your query '<query>', I found products in <places>. I've found <n> relevant products for you.
-
-    where <places> is "categories like <first two>" and/or "groups like <first two>", joined by " and ".
-    """
-    has_c, has_g = F.size(categories) > 0, F.size(groups) > 0
-    cat_part = F.when(has_c, F.concat(F.lit("categories like "), F.array_join(F.slice(categories, 1, 2), ", ")))
-    grp_part = F.when(has_g, F.concat(F.lit("groups like "), F.array_join(F.slice(groups, 1, 2), ", ")))
-    places = F.concat_ws(" and ", cat_part, grp_part)
-    tail = F.concat(F.lit(". I've found "), count.cast("string"), F.lit(" relevant products for you."))
-    direct_text = F.concat(F.lit("I found products that directly match your query '"), query, F.lit("'"),
-                           F.when(has_c | has_g, F.concat(F.lit(", as well as products in "), places))
-                           .otherwise(F.lit("")), tail)
-    fallback_text = F.concat(F.lit("Based on your query '"), query, F.lit("', I found products in "), places, tail)
-    nothing = F.concat(F.lit("I couldn't find any products related to '"), query,
-                       F.lit("'. Try a different search term."))
-    return F.when(count == 0, nothing).when(direct, direct_text).otherwise(fallback_text)
+    """One sentence on what was found: the query, how many products, and the two best categories and groups."""
+    listed = lambda label, names: F.when(F.size(names) > 0, F.concat(F.lit(label), F.array_join(F.slice(names, 1, 2), ", ")))
+    related = F.concat_ws("; ", listed("categories: ", categories), listed("groups: ", groups))
+    related = F.when(related != "", F.concat(F.lit(" ("), related, F.lit(")"))).otherwise("")
+    quoted = F.concat(F.lit('"'), query, F.lit('"'))
+    return (F.when(count == 0, F.concat(F.lit("Nothing in the catalog fits "), quoted, F.lit(".")))
+            .when(direct, F.concat(quoted, F.lit(": "), count.cast("string"), F.lit(" by title"), related, F.lit(".")))
+            .otherwise(F.concat(quoted, F.lit(": "), count.cast("string"), F.lit(" by subject"), related, F.lit("."))))
 
 
 def answer_queries(queries: DataFrame, label_matches: DataFrame, title_matches: DataFrame, products: DataFrame,

@@ -47,8 +47,12 @@ def parse_delta_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.parse_similar(_lines(spark, tables_dir))
 
 
-def parse_delta_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dump.parse_reviews(_lines(spark, tables_dir))
+def parse_delta_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The delta's reviews; lines too short to be one are quarantined as ``review_rejects`` with the staged delta."""
+    lines = _lines(spark, tables_dir)
+    write_keyed(dump.review_rejects(lines), f"{out_dir or job_dir(spark, 'delta_catalog', tables_dir)}/review_rejects",
+                DELTA_PARTS["review_rejects"][1])
+    return dump.parse_reviews(lines)
 
 
 def review_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,44 +99,45 @@ def _delta_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Co-purchase delta merge ------------------------------------------------------------
 
-# The base a delta merge builds on: new files here start a fresh merge state, new delta files do not.
-WEIGHT_BASE = ("copurchase_edges", "catalog_products")
+MERGE_PARTS = ["pairs", "applied", "products"]
+
 
 def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the delta edge files to the co-purchase weights, each file at most once.
 
-    State is versioned under ``out_dir``: the merged weights and the names of
-    the delta files already applied.  A run applies only files not yet
-    recorded and writes a new version; with nothing new it returns the stored
-    weights unchanged, so reruns and restarts never count a delta twice.
+    State is versioned under ``out_dir``: the counts of all pairs ever named,
+    the delta files already counted, and the delta products seen.  A pair whose
+    product isn't known yet is kept with its count, and shows as soon as a later
+    delta or the catalog brings the product; so the weights don't depend on
+    whether deltas come one by one or together, or in which order.  A run adds
+    what is new as the next version; with nothing new it only reads the state,
+    so reruns and restarts never count a delta twice.
     """
-    root = out_dir or snapshot_dir(spark, "copurchase_weights", tables_dir, WEIGHT_BASE)
-    parts = ["weights", "applied"]
-    current = latest_version(spark, root, parts)
+    root = out_dir or snapshot_dir(spark, "copurchase_weights", tables_dir, ("copurchase_edges",))
+    current = latest_version(spark, root, MERGE_PARTS)
     tables = load_catalog_tables(spark, tables_dir)
     if current is None:
-        existing = g.pair_counts(tables.copurchase_edges)
+        pairs = g.pair_counts(tables.copurchase_edges)
         applied = spark.createDataFrame([], "file_name string")
+        products = spark.createDataFrame([], "product_id long")
     else:
-        existing = read_stored(spark, version_path(root, current, "weights"), schemas.COPURCHASE_WEIGHTS)
-        applied = read_stored(spark, version_path(root, current, "applied"))
-    delta_files = (tables.raw_lines.where(F.col("file_name").startswith(EDGE_FILE_PREFIX))
-                   .select("file_name").distinct().join(applied, "file_name", "left_anti"))
-    new_files = reliable_checkpoint(delta_files)
-    if current is not None and new_files.isEmpty():
-        return existing
-    delta = delta_edges(tables.raw_lines).join(new_files, "file_name", "left_semi")
-    known = g.product_ids(tables.products).unionByName(_delta_product_ids(spark, tables_dir)).distinct()
-    merged = g.keep_known_endpoints(g.merge_weights(existing, delta), known)
-    version = (current or 0) + 1
-    write_keyed(merged, version_path(root, version, "weights"), ["src", "dst"])
-    write_keyed(applied.unionByName(new_files).distinct(), version_path(root, version, "applied"))
-    return read_stored(spark, version_path(root, version, "weights"), schemas.COPURCHASE_WEIGHTS)
+        pairs, applied, products = (read_stored(spark, version_path(root, current, part)) for part in MERGE_PARTS)
+    new_files = reliable_checkpoint(tables.raw_lines.where(F.col("file_name").startswith(EDGE_FILE_PREFIX))
+                                    .select("file_name").distinct().join(applied, "file_name", "left_anti"))
+    new_products = reliable_checkpoint(_delta_product_ids(spark, tables_dir).join(products, "product_id", "left_anti"))
+    if current is None or not (new_files.isEmpty() and new_products.isEmpty()):
+        delta = delta_edges(tables.raw_lines).join(new_files, "file_name", "left_semi")
+        current = (current or 0) + 1
+        write_keyed(g.merge_weights(pairs, delta), version_path(root, current, "pairs"), ["src", "dst"])
+        write_keyed(applied.unionByName(new_files), version_path(root, current, "applied"))
+        write_keyed(products.unionByName(new_products), version_path(root, current, "products"))
+        pairs, _, products = (read_stored(spark, version_path(root, current, part)) for part in MERGE_PARTS)
+    return g.keep_known_endpoints(pairs, g.product_ids(tables.products).unionByName(products).distinct())
 
 
 def refresh_scores_with_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rescore the catalog with the delta products, reviews and co-purchase pairs; store the scores."""
-    root = out_dir or snapshot_dir(spark, "refreshed_scores", tables_dir, WEIGHT_BASE)
+    """Rescore the catalog with the delta products, reviews and co-purchase pairs; replace the stored scores."""
+    root = out_dir or job_dir(spark, "catalog_graph", tables_dir)
     tables = load_catalog_tables(spark, tables_dir)
     lines = reliable_checkpoint(_lines(spark, tables_dir))
     delta_products = dump.parse_products(lines)
@@ -141,7 +146,7 @@ def refresh_scores_with_delta(spark: SparkSession, tables_dir: str, out_dir: str
     reviews = (g.normalize_review_dates(tables.reviews)
                .unionByName(dump.parse_reviews(lines).drop("line_no", "file_name")))
     linked = reviews.join(g.product_ids(products), "product_id", "left_semi")
-    weights = merge_copurchase_delta(spark, tables_dir, f"{root}/copurchase_weights")
+    weights = merge_copurchase_delta(spark, tables_dir, out_dir and f"{out_dir}/copurchase_weights")
     scores = scoring.product_scores(products, linked, g.strong_copurchases(weights))
     write_keyed(scores, f"{root}/product_scores", ["product_id"])
     return read_stored(spark, f"{root}/product_scores", schemas.PRODUCT_SCORES)
@@ -188,11 +193,11 @@ def apply_catalog_delta(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     The graph's tables lie under ``out_dir`` as `build_catalog_graph` stores
     them, with the staged delta (rejected review lines among it) in ``delta``
-    and the applied edge files recorded beside the co-purchase weights.  All
+    and the applied edge files recorded with the co-purchase weights.  All
     tables are made from the staged inputs, so a rerun or restart adds nothing
     twice.  Returns one row per product: what is linked to it, and its score.
     """
-    root = out_dir or snapshot_dir(spark, "applied_delta", tables_dir, WEIGHT_BASE)
+    root = out_dir or job_dir(spark, "applied_delta", tables_dir)
     load_delta_catalog(spark, tables_dir, f"{root}/delta")
     delta = {part: read_stored(spark, f"{root}/delta/{part}") for part in DELTA_PARTS}
     tables = load_catalog_tables(spark, tables_dir)
@@ -205,7 +210,7 @@ def apply_catalog_delta(spark: SparkSession, tables_dir: str, out_dir: str | Non
         reviews=tables.reviews.unionByName(delta["reviews"].drop("file_name", "line_no")
                                            .withColumn("review_date", F.col("review_date").cast("string"))))
     graph = CatalogGraph(merged)
-    graph.copurchase_weights = merge_copurchase_delta(spark, tables_dir, f"{root}/copurchase_weights")
+    graph.copurchase_weights = merge_copurchase_delta(spark, tables_dir, out_dir and f"{out_dir}/copurchase_weights")
     store_graph(graph, root)
     stored = load_stored_graph(spark, root)
     asins = merged.products.select(F.col("asin").alias("similar_asin")).distinct()

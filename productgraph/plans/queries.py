@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from productgraph import schemas
 from productgraph.operators import audit, catalog, detail, recommendations, reviewers, scoring, trends
 from productgraph.operators import graph as g
 from productgraph.operators.requests import for_route, resolve_products
 from productgraph.plans.graph import CatalogGraph
+from productgraph.session import job_dir
+from productgraph.sources.storage import is_complete, read_stored, write_keyed
 from productgraph.sources.tables import read_table
 
 
@@ -70,8 +73,16 @@ def propagate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _graph(spark, tables_dir).scores
 
 
-def reviewer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _graph(spark, tables_dir).reviewer_scores
+def _reviewer_scores_path(spark: SparkSession, tables_dir: str, out_dir: str | None) -> str:
+    """Where the stored graph of these tables has its reviewer scores."""
+    return f"{out_dir or job_dir(spark, 'catalog_graph', tables_dir)}/reviewer_scores"
+
+
+def reviewer_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score all reviewers anew and replace the stored reviewer scores."""
+    path = _reviewer_scores_path(spark, tables_dir, out_dir)
+    write_keyed(_graph(spark, tables_dir).reviewer_scores, path, ["customer_id"])
+    return read_stored(spark, path, schemas.REVIEWER_SCORES)
 
 
 def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,8 +228,12 @@ def graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                   graph.reviewer_scores)
 
 
-def unscored_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit a fresh scoring run: reviewers with helpful-rated reviews but no score."""
-    graph = _graph(spark, tables_dir)
-    return reviewers.unscored_reviewers(graph.review_edges, graph.reviewer_scores)
+def unscored_reviewers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit the stored reviewer scores: reviewers with helpful-rated reviews that have none.
 
+    If no scores were ever stored, that is all of them.
+    """
+    path = _reviewer_scores_path(spark, tables_dir, out_dir)
+    stored = (read_stored(spark, path, schemas.REVIEWER_SCORES) if is_complete(spark, path)
+              else spark.createDataFrame([], schemas.REVIEWER_SCORES))
+    return reviewers.unscored_reviewers(_graph(spark, tables_dir).review_edges, stored)

@@ -469,6 +469,21 @@ w AS (SELECT query_id, text, list_filter(regexp_split_to_array(cleaned, '\\s+'),
 SELECT query_id, CASE WHEN len(words) > 0 THEN array_to_string(words, ' ') ELSE text END AS terms FROM w"""
 
 
+COSINE_TOP_K_SQL = """
+WITH usable AS (
+    SELECT 'query' AS kind, query_id, NULL AS name, CAST(embedding AS DOUBLE[]) AS v FROM query_vectors
+    UNION ALL SELECT kind, NULL, name, CAST(embedding AS DOUBLE[]) FROM catalog_vectors WHERE kind IN ('category', 'group')),
+units AS (
+    SELECT kind, query_id, name, v, sqrt(list_inner_product(v, v)) AS length FROM usable
+    WHERE len(v) > 0 AND len(list_filter(v, lambda x: x IS NULL OR isnan(x))) = 0),
+scored AS (
+    SELECT q.query_id, c.kind, c.name, round(max(list_inner_product(q.v, c.v) / (q.length * c.length)), 6) AS score
+    FROM units q JOIN units c ON q.kind = 'query' AND c.kind <> 'query' AND q.length > 0 AND c.length > 0
+    GROUP BY ALL)
+SELECT query_id, kind, CAST(row_number() OVER (PARTITION BY query_id, kind ORDER BY score DESC, name) AS INTEGER) AS rank, name, score
+FROM scored WHERE score >= 0.3 QUALIFY rank <= 3"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

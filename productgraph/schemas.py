@@ -26,6 +26,8 @@ API_REQUESTS = _schema(("request_id", L), ("requested_at", T.TimestampType()), (
                        ("sort_by", S), ("sort_order", S), ("page", I), ("per_page", I), ("min_rating", D))
 TRENDING_REQUESTS = _schema(("request_id", L), ("start_date", T.DateType()), ("end_date", T.DateType()))
 EMBEDDINGS = _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I))
+QUERY_VECTORS = _schema(("query_id", L), ("embedding", T.ArrayType(T.FloatType())))
+CATALOG_VECTORS = _schema(("kind", S), ("name", S), ("embedding", T.ArrayType(T.FloatType())))
 
 INPUT_TABLES = {
     "catalog_products": CATALOG_PRODUCTS,
@@ -39,6 +41,8 @@ INPUT_TABLES = {
     "api_requests": API_REQUESTS,
     "trending_requests": TRENDING_REQUESTS,
     "embeddings": EMBEDDINGS,
+    "query_vectors": QUERY_VECTORS,
+    "catalog_vectors": CATALOG_VECTORS,
 }
 
 REVIEW_EDGES = _schema(("product_id", L), ("customer_id", S), ("review_date", T.DateType()), ("rating", I),

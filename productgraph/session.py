@@ -61,14 +61,26 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder for what later sessions go on with.
+
+    This is the folder that ``spark.checkpoint.dir`` names.  Spark gives each
+    session a new folder of its own in there, which `shared_dir` returns; state
+    in that one would be lost with the session.  Without the setting, state
+    lasts as long as the session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Output folder of ``job`` for the input tables under ``source``.
+    """Output folder of ``job`` for the input tables under ``source``, the same in every session.
 
     Keyed by a digest of the source path, so runs over different inputs never
     share stored state.
     """
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/productgraph/{job}/{digest}"
+    return f"{lasting_dir(spark)}/productgraph/{job}/{digest}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Writing keeps every value recoverable: fields are quoted and escaped the RFC
 4180 way (doubled quotes), surrounding spaces are kept, an empty string is
-written as ``""`` and NULL as ``\\N``, so '' and NULL stay apart.  Reading
+written as ``""`` and NULL as ``\\N``, so '' and NULL stay apart; a text field
+with nothing in it at all, as other writers leave it, is ''.  Reading
 applies the declared types under the file's own header names (checked against
 the header) and renames to the table's column names; nothing is inferred, so
 all-digit ASINs keep their leading zeros.
@@ -10,7 +11,7 @@ all-digit ASINs keep their leading zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +47,13 @@ def write_csv(df: DataFrame, table: str, path: str) -> None:
 def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a staging table with declared types, returned under our column names."""
     header, ours, types = STAGING_TABLES[table]
-    schema = T.StructType([T.StructField(h, t, True) for h, t in zip(header, types)])
-    df = (spark.read.schema(schema).options(**_OPTIONS).option("enforceSchema", "false")
+    # Read as text: Spark's own null token would also claim the fields with nothing in them.
+    schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
+    df = (spark.read.schema(schema).options(**{**_OPTIONS, "nullValue": ""}).option("enforceSchema", "false")
           .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
-    return df.select(*[F.col(h).alias(c) for h, c in zip(header, ours)])
+
+    def typed(name: str, kind: T.DataType) -> Column:
+        value = F.when(F.col(name) != NULL_TOKEN, F.col(name)) if kind != T.StringType() else F.coalesce(name, F.lit(""))
+        return F.when(F.col(name).eqNullSafe(NULL_TOKEN), None).otherwise(value).cast(kind)
+
+    return df.select(*[typed(h, kind).alias(c) for h, c, kind in zip(header, ours, types)])

@@ -47,20 +47,22 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
-def latest_version(spark: SparkSession, root: str, parts: list[str], below: int | None = None) -> int | None:
-    """Highest version under ``root`` (under ``below`` if given) whose every part is complete, or None."""
+def versions(spark: SparkSession, root: str, parts: list[str]) -> list[int]:
+    """The versions under ``root`` whose every part is complete, in ascending order."""
     if not path_exists(spark, root):
-        return None
+        return []
     fs, hpath = _fs(spark, root)
     found = []
     for status in fs.listStatus(hpath):
         m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and status.isDirectory() and (below is None or int(m.group(1)) < below):
+        if m and status.isDirectory() and all(is_complete(spark, version_path(root, int(m.group(1)), p)) for p in parts):
             found.append(int(m.group(1)))
-    for version in sorted(found, reverse=True):
-        if all(is_complete(spark, version_path(root, version, p)) for p in parts):
-            return version
-    return None
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str, parts: list[str], below: int | None = None) -> int | None:
+    """Highest complete version under ``root`` (under ``below`` if given), or None."""
+    return max((v for v in versions(spark, root, parts) if below is None or v < below), default=None)
 
 
 def version_path(root: str, version: int, part: str) -> str:

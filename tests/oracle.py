@@ -12,7 +12,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("catalog_products", "group_members", "category_members", "similar_links", "product_reviews",
-          "copurchase_edges", "raw_lines", "search_queries", "api_requests", "trending_requests", "embeddings")
+          "copurchase_edges", "raw_lines", "search_queries", "api_requests", "trending_requests", "embeddings",
+          "query_vectors", "catalog_vectors")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -5,8 +5,10 @@ import os
 from pyspark.sql import functions as F
 
 import golden
+from productgraph import schemas
 from productgraph.plans import ingest
 from productgraph.sources import catalog_dump as dump
+from productgraph.sources import staging_csv
 from productgraph.sources.edge_lists import read_edge_snapshots
 from productgraph.sources.tables import read_table
 
@@ -30,6 +32,40 @@ def test_merge_delta_applies_each_file_once(spark, small_dir, tmp_path):
     assert first == want
 
 
+def delta_lines(*files):
+    """Made-up delta files as rows of ``raw_lines``."""
+    lines = [(name, n, line) for name, text in files for n, line in enumerate(text.split("\n"), 1)]
+    return [(i, *line) for i, line in enumerate(lines)]
+
+
+def test_deltas_add_up_in_any_order(spark, tmp_path):
+    one = [("catalog-delta-1.txt", "Id: 50\nASIN: X"), ("edges0302-delta-1.txt", "1 50\n1 2\n1 60\n60 2")]
+    two = [("catalog-delta-2.txt", "Id: 60\nASIN: Y"), ("edges0312-delta-2.txt", "1 60\n1 2\n2 99")]
+    three = [("catalog-delta-3.txt", "Id: 99\nASIN: Z")]            # no edges of its own, but the product of an earlier one
+    found = []
+    for number, loads in enumerate([[one + two + three], [one, two, three], [three, two, one, one]]):
+        root = golden.write_tables(spark, str(tmp_path / f"tables{number}"))
+        spark.createDataFrame([("0302", 1, 2), ("0302", 1, 60)], schemas.COPURCHASE_EDGES).write.mode("overwrite").parquet(
+            f"{root}/copurchase_edges.parquet")
+        for files in loads:
+            spark.createDataFrame(delta_lines(*files), schemas.RAW_LINES).write.mode("overwrite").parquet(f"{root}/raw_lines.parquet")
+            weights = ingest.merge_copurchase_delta(spark, root, str(tmp_path / f"weights{number}"))
+        found.append({tuple(r) for r in weights.collect()})
+    assert found[0] == found[1] == found[2] == {(1, 2, 3), (1, 50, 1), (1, 60, 3), (60, 2, 1), (2, 99, 1)}
+
+
+def test_short_review_lines_are_quarantined(spark, small_dir, tmp_path):
+    ingest.parse_delta_reviews(spark, small_dir, str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "review_rejects"))
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, ingest.review_rejects(spark, small_dir).collect()))
+
+
+def test_bare_empty_fields_are_empty_texts(spark, tmp_path):
+    (tmp_path / "products.csv").write_text('Id,ASIN,title,salesrank,avg_rating\n1,0001,,5,4.5\n2,0002,"",,\n3,0003,\\N,\\N,0.0\n')
+    rows = staging_csv.read_csv(spark, "product_data", str(tmp_path / "products.csv")).collect()
+    assert [tuple(r) for r in sorted(rows)] == [(1, "0001", "", 5, 4.5), (2, "0002", "", None, None), (3, "0003", None, None, 0.0)]
+
+
 def test_stage_csv_round_trip(spark, odd_dir, tmp_path):
     got = {r.table_name: r.row_count for r in ingest.stage_catalog_csv(spark, odd_dir, str(tmp_path)).collect()}
     assert got["product_data"] == read_table(spark, odd_dir, "catalog_products").count()
