@@ -10,11 +10,15 @@ last in the order, so that they are looked up only by texts of little else.
 
 Groups can be large, so their pairs are not written out.  Texts with equal sets
 are one node.  Of all nodes of like size that look up a shingle, one is the
-centre; the others are compared with it, and linked nodes are merged.  What is
-left are pairs from different groups.  Jaccard distance is a metric: two nodes
-whose distances from the centre differ by more than 1 - s can't be linked, and
-the rest are compared.  In a large group of loosely similar texts few are linked
-to the centre; the pairs that are left then grow with the square of the group.
+centre; the others are compared with it, and linked nodes are merged.  In a
+family of edited copies the first centre is one of them, from which many are too
+far.  But the nearest one to it has been edited least.  So where a large group
+isn't one yet, that node is the next centre, and is set aside after that.
+
+What is left are pairs from different groups.  Jaccard distance is a metric: two
+nodes whose distances from a centre differ by more than 1 - s can't be linked,
+and the rest are compared.  In a large group of loosely similar texts of which
+few are linked to any centre, these pairs grow with the square of the group.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, mix
 from productgraph.session import shared_dir
 
 _PAIRS = 200                   # pairs of texts that a task compares at once
+CENTRES = 4                    # for a shingle that more than _SMALL unlinked nodes look up
+_SMALL = 16
 FREQUENT_SHARE = 2 ** -20      # a shingle with more of all lookups is frequent; so at most 2**20 are
 
 
@@ -205,22 +211,42 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     measured = stored(_similar(stars, texts, nodes, words), "stars")
     groups = components(measured.where(near).select("a", "b"), f"{folder}/groups")
 
-    distance = measured.select(F.col("a").alias("node"), F.col("b").alias("centre"),
-                               (1 - F.col("shared") / F.col("total")).alias("distance"))
-    placed = stored(postings.where("node <> centre").join(distance, ["node", "centre"], "left").join(groups, "node", "left")
-                    .select("shingle", "band", "node", "size", "distance", F.coalesce("component", "node").alias("component")),
-                    "placed")
-    mixed = (placed.groupBy("shingle", "band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("shingle", "band"))
-    left = placed.join(mixed, ["shingle", "band"])
-    right = left.select("shingle", "band", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distance", "component")))
-    apart = F.abs(F.col("distance") - F.col("distance_2")) > 1 - percent / 100 + 1e-9
-    rest = left.join(right, ["shingle", "band"]).where(
-        (F.col("component") < F.col("component_2")) & ~F.coalesce(apart, F.lit(False))
-        & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent))
+    key = ["shingle", "band"]
+
+    def measured_from(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("node"), F.col("b").alias("centre"), (1 - F.col("shared") / F.col("total")).alias("far"))
+
+    def mixed(members: DataFrame) -> DataFrame:
+        """Lookups that nodes of several components share, with the node next to the latest centre."""
+        nearest = F.min(F.struct(F.coalesce(F.element_at("distances", -1), F.lit(2.0)).alias("far"), "node", "component")).alias("next")
+        return (members.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), nearest)
+                .where("low <> high"))
+
+    own = F.coalesce("component", "node").alias("component")
+    placed = stored(postings.where("node <> centre").join(measured_from(measured), ["node", "centre"], "left").join(groups, "node", "left")
+                    .select(*key, "node", "size", F.array("far").alias("distances"), own), "placed")
+    links = measured.where(near).select("a", "b")
+    left = stored(placed.join(mixed(placed).select(key), key), "left")
+    for step in range(1, CENTRES):
+        large = stored(mixed(left).where(F.col("n") > _SMALL).select(*key, F.col("next.node").alias("centre"),
+                                                                     F.col("next.component").alias("centred")), f"centres-{step}")
+        if large.isEmpty():
+            break
+        apart = left.join(large, key).where("component <> centred").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+        more = stored(_similar(stored(_promising(apart, prefixes, percent), f"star_pairs-{step}"), texts, nodes, words), f"stars-{step}")
+        links = links.union(more.where(near).select("a", "b"))
+        groups = components(links, f"{folder}/groups-{step}")
+        left = stored(left.drop("component").join(large.drop("centred"), key, "left").where("centre IS NULL OR node <> centre")
+                      .join(measured_from(more), ["node", "centre"], "left").join(groups, "node", "left")
+                      .select(*key, "node", "size", F.array_append("distances", F.col("far")).alias("distances"), own), f"left-{step}")
+    left = left.join(mixed(left).select(key), key)
+    right = left.select(*key, *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distances", "component")))
+    apart = F.exists(F.zip_with("distances", "distances_2", lambda x, y: F.coalesce(F.abs(x - y), F.lit(0.0))),
+                     lambda far: far > 1 - percent / 100 + 1e-9)
+    rest = left.join(right, key).where((F.col("component") < F.col("component_2")) & ~apart
+                                       & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent))
     rest = stored(_promising(rest.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct(), prefixes, percent),
                   "rest_pairs")
-    links = measured.where(near).select("a", "b")
     if not rest.isEmpty():
         links = links.union(_similar(rest, texts, nodes, words).where(near).select("a", "b"))
         groups = components(links, f"{folder}/all")

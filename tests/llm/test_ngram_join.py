@@ -1,3 +1,4 @@
+import random
 import re
 
 from productgraph.llm.components import components
@@ -45,3 +46,17 @@ def test_components_of_a_long_path_and_a_large_star(spark, tmp_path):
     links = spark.createDataFrame(path + star + [(7, 7), (900, 900)], "a long, b long")
     found = {r.node: r.component for r in components(links, str(tmp_path)).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 500 for i in [500, *range(1000, 1050)]}
+
+
+def test_edited_copies_that_are_near_only_to_the_original(spark):
+    pick = random.Random(11)
+    rows = []
+    for family in range(2):                    # made up: 40 copies of a text, each with a few words replaced
+        text = [f"f{family}w{i}" for i in range(120)]
+        for copy in range(40):
+            words = list(text)
+            for _ in range(pick.randint(0, 3) if copy else 0):
+                words[pick.randrange(len(words))] = f"new{pick.randint(0, 10 ** 9)}"
+            rows.append((100 * family + copy, " ".join(words)))
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, found), key=str) == plain_groups(rows, 3, 90)
