@@ -33,17 +33,21 @@ LEVELS = 12                    # built at once, from 2**12 nodes
 _NODE = "struct<tree:long,level:int,place:long>"
 _NODES = f"tree long, n long, node {_NODE}, parent {_NODE}, digest binary, siblings array<struct<first:boolean,digest:binary>>"
 
-CLIMB = """
-WITH RECURSIVE climb(leaf, node, siblings, folded) AS (
-    SELECT leaf, node, CAST(array() AS ARRAY<BINARY>), received FROM {leaves}
+_APPEND = "transform(filter(n.siblings, s -> s.digest IS NOT NULL), s -> s.digest)"
+_FOLD = """aggregate(n.siblings, {below}, (below, s) -> unhex(sha2(lower(concat(
+    if(s.first, hex(s.digest), ''), hex(below), if(s.first OR s.digest IS NULL, '', hex(s.digest)))), 256)))"""
+
+# Each leaf's own run is met once; all runs above are few, so the recursion needn't move the leaves again.
+CLIMB = f"""
+WITH RECURSIVE climb(doc_id, tree, digest, node, siblings, folded) AS (
+    SELECT l.doc_id, l.tree, l.digest, coalesce(n.parent, l.node), coalesce({_APPEND}, CAST(array() AS ARRAY<BINARY>)),
+           coalesce({_FOLD.format(below="l.received")}, l.received)
+    FROM {{leaves}} l LEFT JOIN {{runs}} n ON n.node = l.node
     UNION ALL
-    SELECT c.leaf, n.parent,
-           concat(c.siblings, transform(filter(n.siblings, s -> s.digest IS NOT NULL), s -> s.digest)),
-           aggregate(n.siblings, c.folded, (below, s) -> unhex(sha2(lower(concat(
-               if(s.first, hex(s.digest), ''), hex(below), if(s.first OR s.digest IS NULL, '', hex(s.digest)))), 256)))
-    FROM climb c JOIN {nodes} n ON n.node = c.node
+    SELECT c.doc_id, c.tree, c.digest, n.parent, concat(c.siblings, {_APPEND}), {_FOLD.format(below="c.folded")}
+    FROM climb c JOIN {{nodes}} n ON n.node = c.node
 )
-SELECT leaf, node, siblings, folded FROM climb
+SELECT * FROM climb
 """
 
 
@@ -97,8 +101,8 @@ def _grow(run: pa.Table, levels: int) -> pa.Table:
         "digest": pa.array([built[-1][0], *built[0]], pa.binary()), "siblings": pa.concat_arrays([pa.nulls(1, ways.type), ways])})
 
 
-def _build(level: DataFrame, levels: int, folder: str) -> DataFrame:
-    """Store the nodes of some trees, given their leaves (tree, n, node, digest), and read them.
+def _build(level: DataFrame, levels: int, folder: str) -> list[str]:
+    """Store the nodes of some trees, given their leaves (tree, n, node, digest); returns one path a step, from the leaves up.
 
     A tree's top has no parent, and neither do the copies of nodes that one step hands on to the next (``n`` > 1).
     """
@@ -109,7 +113,7 @@ def _build(level: DataFrame, levels: int, folder: str) -> DataFrame:
          .applyInArrow(lambda run: _grow(run, levels), _NODES).write.parquet(steps[-1]))
         level = (spark.read.schema(_NODES).parquet(steps[-1]).where("parent IS NULL AND n > 1")
                  .select("tree", "n", "node", "digest"))
-    return spark.read.schema(_NODES).parquet(*steps)
+    return steps
 
 
 @contextmanager
@@ -151,20 +155,20 @@ def verify_rows(documents: DataFrame, received: dict[str, Column] | None = None,
      .write.parquet(f"{folder}/leaves"))
     leaves = spark.read.parquet(f"{folder}/leaves")
 
+    read = lambda steps: spark.read.schema(_NODES).parquet(*steps)
     grown = _build(leaves.select("tree", "n", F.col("leaf").alias("node"), "digest"), levels, f"{folder}/languages")
-    tops = grown.where("parent IS NULL AND n = 1").select("tree", "digest")
+    tops = read(grown).where("parent IS NULL AND n = 1").select("tree", "digest")
     joined = _build(tops.select(F.lit(0).cast("long").alias("tree"), F.lit(tops.count()).cast("long").alias("n"),
                                 joins.alias("node"), "digest"), levels, f"{folder}/root")
-    root = joined.where("parent IS NULL AND n = 1").first()
+    root = read(joined).where("parent IS NULL AND n = 1").first()
     digest, level = (bytes(root["digest"]), root["node"]["level"]) if root else (b"", 0)
     # A tree of one node is its own top: there is no way up from it.
-    nodes = grown.union(joined).where("parent IS NOT NULL AND size(siblings) > 0").select("node", "parent", "siblings")
+    ways = lambda steps: read(steps).where("parent IS NOT NULL AND size(siblings) > 0").select("node", "parent", "siblings")
     with _all_rows(spark):
-        spark.sql(CLIMB, leaves=leaves.select("leaf", "node", "received"), nodes=nodes).write.parquet(f"{folder}/climb")
-    climbed = (spark.read.parquet(f"{folder}/climb").where((F.col("node.tree") == 0) & (F.col("node.level") == level))
-               .select("leaf", "siblings", "folded"))
+        (spark.sql(CLIMB, leaves=leaves, runs=ways(grown[:1]), nodes=ways(grown[1:] + joined))
+         .where((F.col("node.tree") == 0) & (F.col("node.level") == level)).write.parquet(f"{folder}/climb"))
     text = lambda value: F.lower(F.hex(value))
-    return (leaves.join(climbed, "leaf").join(tops.select("tree", F.col("digest").alias("subroot")), "tree").select(
+    return spark.read.parquet(f"{folder}/climb").join(tops.select("tree", F.col("digest").alias("subroot")), "tree").select(
         "doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), F.lit(digest.hex()).alias("root"),
         F.sha2(F.array_join(F.transform("siblings", text), ""), 256).alias("proof_sha256"),
-        text("folded").alias("folded_root"), (F.col("folded") == F.lit(digest)).alias("verified")))
+        text("folded").alias("folded_root"), (F.col("folded") == F.lit(digest)).alias("verified"))
