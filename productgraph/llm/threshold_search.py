@@ -76,7 +76,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     rows = (vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(F.col("embedding").isNotNull() & usable)
             .groupBy("vec_id", "is_query").agg(F.min("embedding").alias("embedding")))
     size = rows.agg(F.count(F.lit(1)), F.count(F.when(F.col("is_query"), 1)), F.max(F.size("embedding"))).first()
-    width = size[2] or 0
+    width = max(size[2] or 0, 1)                                 # empty vectors score 0
     candidate_blocks, query_blocks = (max(1, math.ceil(n / most)) for n, most in zip(size, (CANDIDATE_ROWS, QUERY_ROWS)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))

@@ -39,3 +39,9 @@ def test_the_walk_ends_early():
     rows = np.column_stack([np.arange(5000.0), np.zeros(5000)]).view(Counted)
     list(threshold_search.threshold_top(np.array([[1.0, 0.0]]), np.array([-1]), rows, np.arange(5000), 3))
     assert 3 <= Counted.scored < 500
+
+
+def test_only_empty_vectors(spark):
+    vectors = spark.createDataFrame([(i, []) for i in range(4)], "vec_id long, embedding array<float>")
+    found = threshold_search.top_k(vectors, F.col("vec_id") == 0, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (0, 2, 2, 0)]
