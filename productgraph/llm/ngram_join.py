@@ -16,9 +16,13 @@ far.  But the nearest one to it has been edited least.  So where a large group
 isn't one yet, that node is the next centre, and is set aside after that.
 
 What is left are pairs from different groups.  Jaccard distance is a metric: two
-nodes whose distances from a centre differ by more than 1 - s can't be linked,
-and the rest are compared.  In a large group of loosely similar texts of which
-few are linked to any centre, these pairs grow with the square of the group.
+nodes whose distances from a centre differ by more than 1 - s can't be linked.
+In a large group, nodes are also told apart by what they have that the last
+centre lacks, or lack that it has: their differences.  Two linked nodes without
+a common difference are both linked to the centre, and so in one group already.
+All others have common differences, the more of them the further they are from
+the centre.  So differences are looked up like shingles, the rarest first, and
+copies that were edited in different places never meet.
 """
 
 from __future__ import annotations
@@ -26,11 +30,12 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,7 +44,7 @@ from productgraph.llm.text_blocks import LOWER, Block, blocks, fingerprints, mix
 from productgraph.session import shared_dir
 
 _PAIRS = 200                   # pairs of texts that a task compares at once
-CENTRES = 4                    # for a shingle that more than _SMALL unlinked nodes look up
+CENTRES = 3                    # for a shingle that more than _SMALL unlinked nodes look up
 _SMALL = 16
 FREQUENT_SHARE = 2 ** -20      # a shingle with more of all lookups is frequent; so at most 2**20 are
 
@@ -137,25 +142,38 @@ def _packed(texts: pa.Array) -> pa.Array:
     return pa.array([pack((t or "").encode()) for t in texts.to_pylist()], pa.binary())
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (a, b) of nodes with the sizes of their sets' intersection and union, counted in full."""
+def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, differences: bool = False) -> DataFrame:
+    """``pairs`` (a, b) of nodes with the sizes of their sets' intersection and union, counted in full.
+
+    With ``differences`` also the size of each set, and the shingles that only one of them has.
+    """
+    schema = "a long, b long, shared long, total long" + ", size_a long, size_b long, differences array<long>" * differences
+    names = [column.split()[0] for column in schema.split(", ")]
+
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for start in range(0, batch.num_rows, _PAIRS):
                 some = batch.slice(start, _PAIRS)
-                values, rows = [], []
+                values, rows, sizes = [], [], []
                 for name in ("left", "right"):
+                    sizes.append(np.zeros(some.num_rows, np.int64))
                     for block in blocks(pa.array([unpack(x).decode() for x in some[name].to_pylist()], pa.string())):
                         found, docs = shingle_sets(block, words)
                         values.append(found)
                         rows.append(docs + block.first)
+                        sizes[-1] += per_doc(rows[-1], some.num_rows)
                 values, rows = np.concatenate(values), np.concatenate(rows)
                 order = np.lexsort((values, rows))
                 values, rows = values[order], rows[order]
-                both = per_doc(rows[1:][(values[1:] == values[:-1]) & (rows[1:] == rows[:-1])], some.num_rows)
-                yield pa.record_batch([some["a"], some["b"], pa.array(both), pa.array(per_doc(rows, some.num_rows) - both)],
-                                      ["a", "b", "shared", "total"])
+                again = (values[1:] == values[:-1]) & (rows[1:] == rows[:-1])
+                both = per_doc(rows[1:][again], some.num_rows)
+                found = [some["a"], some["b"], pa.array(both), pa.array(per_doc(rows, some.num_rows) - both)]
+                if differences:
+                    single = ~(np.append(again, False) | np.append(False, again))
+                    at = np.append(0, np.cumsum(per_doc(rows[single], some.num_rows))).astype(np.int32)
+                    found += [*map(pa.array, sizes), pa.ListArray.from_arrays(pa.array(at), pa.array(values[single].view(np.int64)))]
+                yield pa.record_batch(found, names)
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     chosen = nodes.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
@@ -163,7 +181,37 @@ def _similar(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int) -
     left = needed.select(F.col("node").alias("a"), F.col("packed").alias("left"))
     right = needed.select(F.col("node").alias("b"), F.col("packed").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        measured, "a long, b long, shared long, total long").distinct()
+        measured, schema).dropDuplicates(["a", "b"])
+
+
+def _differing_alike(measured: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different ``groups`` that may be linked, by their common differences from a centre.
+
+    ``measured`` holds nodes (a) with their centres (b), as `_similar` returns
+    them with differences.  Let nodes x and y have d and e differences from a
+    centre.  They are linked only if at least (d + e - most) / 2 are common,
+    where ``most`` is how many shingles two linked sets of their sizes may not
+    share.  The first common one, in an order for all nodes of the centre, has
+    all others behind it, so each list must go on for that long.  One of the two
+    isn't linked to the centre, or they would be in one group.
+    """
+    each = measured.select(F.col("b").alias("centre"), F.col("a").alias("node"), F.col("size_a").alias("size"),
+                           (F.col("size_b") - F.col("size_a")).alias("shorter"), F.size("differences").alias("d"),
+                           (F.col("shared") * 100 < F.col("total") * percent).alias("far"),
+                           F.explode("differences").alias("difference"))
+    key = ["centre", "difference"]
+    common = each.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("centre", "node").orderBy(F.coalesce("n", F.lit(1)), "difference"))
+    listed = (each.join(common, key, "left").withColumn("rest", F.col("d") - place + 1).where("n > 1")
+              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    alike, apart = 100 + percent, 100 - percent
+    far = listed.where(F.col("far") & ((F.col("d") - F.col("rest")) * percent <= F.col("size") * apart))
+    other = listed.where((2 * F.col("rest") - F.col("d")) * alike > F.col("shorter") * apart).select(
+        *key, *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "d", "rest", "far", "component")))
+    enough = 2 * F.least("rest", "rest_2") * alike >= (F.col("d") + F.col("d_2")) * alike - (F.col("size") + F.col("size_2")) * apart
+    once = ~F.col("far_2") | (F.col("node") < F.col("node_2"))
+    return (far.join(other, key).where((F.col("component") != F.col("component_2")) & once & enough)
+            .select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")))
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -227,26 +275,36 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                     .select(*key, "node", "size", F.array("far").alias("distances"), own), "placed")
     links = measured.where(near).select("a", "b")
     left = stored(placed.join(mixed(placed).select(key), key), "left")
+    left = left.withColumns({"centre": F.lit(None).cast("long"), "far": F.lit(None).cast("double")})
+    rest = []
     for step in range(1, CENTRES):
         large = stored(mixed(left).where(F.col("n") > _SMALL).select(*key, F.col("next.node").alias("centre"),
                                                                      F.col("next.component").alias("centred")), f"centres-{step}")
         if large.isEmpty():
             break
-        apart = left.join(large, key).where("component <> centred").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-        more = stored(_similar(stored(_promising(apart, prefixes, percent), f"star_pairs-{step}"), texts, nodes, words), f"stars-{step}")
+        last = step == CENTRES - 1                 # differences are needed of all nodes, linked ones too
+        members = left.drop("centre", "far").join(large, key).where("node <> centre")
+        members = members if last else members.where("component <> centred")
+        pairs = members.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+        more = stored(_similar(stored(_promising(pairs, prefixes, percent), f"star_pairs-{step}"), texts, nodes, words, last),
+                      f"stars-{step}")
         links = links.union(more.where(near).select("a", "b"))
         groups = components(links, f"{folder}/groups-{step}")
-        left = stored(left.drop("component").join(large.drop("centred"), key, "left").where("centre IS NULL OR node <> centre")
+        left = stored(left.drop("component", "centre", "far").join(large.drop("centred"), key, "left").where("centre IS NULL OR node <> centre")
                       .join(measured_from(more), ["node", "centre"], "left").join(groups, "node", "left")
-                      .select(*key, "node", "size", F.array_append("distances", F.col("far")).alias("distances"), own), f"left-{step}")
-    left = left.join(mixed(left).select(key), key)
-    right = left.select(*key, *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distances", "component")))
+                      .select(*key, "node", "size", F.array_append("distances", F.col("far")).alias("distances"), own, "centre", "far"),
+                      f"left-{step}")
+        if last:
+            rest.append(_differing_alike(more, groups, percent))
+    left = left.join(mixed(left).select(key), key).withColumn("known", F.col("far").isNotNull() & F.lit(bool(rest)))
+    right = left.select(*key, *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "distances", "component", "known")))
     apart = F.exists(F.zip_with("distances", "distances_2", lambda x, y: F.coalesce(F.abs(x - y), F.lit(0.0))),
                      lambda far: far > 1 - percent / 100 + 1e-9)
-    rest = left.join(right, key).where((F.col("component") < F.col("component_2")) & ~apart
-                                       & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent))
-    rest = stored(_promising(rest.select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct(), prefixes, percent),
-                  "rest_pairs")
+    met = left.where(~F.col("known")).join(right, key).where(
+        (F.col("component") != F.col("component_2")) & (F.col("known_2") | (F.col("component") < F.col("component_2"))) & ~apart
+        & (F.least("size", "size_2") * 100 >= F.greatest("size", "size_2") * percent))
+    rest.append(met.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")))
+    rest = stored(_promising(reduce(DataFrame.union, rest).distinct(), prefixes, percent), "rest_pairs")
     if not rest.isEmpty():
         links = links.union(_similar(rest, texts, nodes, words).where(near).select("a", "b"))
         groups = components(links, f"{folder}/all")

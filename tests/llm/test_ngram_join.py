@@ -60,3 +60,21 @@ def test_edited_copies_that_are_near_only_to_the_original(spark):
             rows.append((100 * family + copy, " ".join(words)))
     found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert sorted(map(tuple, found), key=str) == plain_groups(rows, 3, 90)
+
+
+def test_large_family_of_copies_edited_in_different_places(spark):
+    pick = random.Random(5)
+    text = [f"w{i}" for i in range(150)]
+    rows = []
+    for copy in range(260):                    # made up: up to twelve words are replaced, dropped or added
+        words = list(text)
+        for _ in range(pick.randint(1, 12)):
+            at = pick.randrange(len(words))
+            words[at:at + pick.randint(0, 1)] = [f"new{pick.randint(0, 10 ** 9)}"] * pick.randint(0, 1)
+        rows.append((copy, " ".join(words)))
+        if copy % 9 == 0:                      # a copy of a copy, often far from all others
+            words[pick.randrange(len(words))] = "again"
+            rows.append((1000 + copy, " ".join(words)))
+    for words, percent in ((3, 90), (5, 80)):
+        found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, percent).collect()
+        assert sorted(map(tuple, found), key=str) == plain_groups(rows, words, percent)
