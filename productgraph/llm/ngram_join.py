@@ -282,12 +282,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                                                                      F.col("next.component").alias("centred")), f"centres-{step}")
         if large.isEmpty():
             break
-        last = step == CENTRES - 1                 # differences are needed of all nodes, linked ones too
+        last = step == CENTRES - 1                 # all nodes' differences are needed, near and far
         members = left.drop("centre", "far").join(large, key).where("node <> centre")
         members = members if last else members.where("component <> centred")
         pairs = members.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-        more = stored(_similar(stored(_promising(pairs, prefixes, percent), f"star_pairs-{step}"), texts, nodes, words, last),
-                      f"stars-{step}")
+        pairs = stored(pairs if last else _promising(pairs, prefixes, percent), f"star_pairs-{step}")
+        more = stored(_similar(pairs, texts, nodes, words, last), f"stars-{step}")
         links = links.union(more.where(near).select("a", "b"))
         groups = components(links, f"{folder}/groups-{step}")
         left = stored(left.drop("component", "centre", "far").join(large.drop("centred"), key, "left").where("centre IS NULL OR node <> centre")
