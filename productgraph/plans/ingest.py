@@ -161,7 +161,8 @@ def build_catalog_graph(spark: SparkSession, tables_dir: str, out_dir: str | Non
     categories, reviewers; edge tables product_groups, product_categories,
     reviews, similar, copurchases with dangling endpoints removed; score
     tables product_scores and reviewer_scores; and the load audit
-    graph_counts.  Every table is laid out by its lookup key.
+    graph_counts.  Every table is laid out by its lookup key; products can also
+    be found by ASIN and reviews by customer or year (`productgraph.plans.lookups`).
     """
     root = out_dir or job_dir(spark, "catalog_graph", tables_dir)
     store_graph(CatalogGraph.from_dir(spark, tables_dir), root)
@@ -172,13 +173,14 @@ def store_graph(graph: CatalogGraph, root: str) -> None:
     """Write every table of ``graph`` under ``root``, as `build_catalog_graph` describes."""
     t = graph.tables
     write_keyed(graph.products.select("product_id", "asin", "title", "salesrank", "avg_rating"),
-                f"{root}/products", ["product_id"])
+                f"{root}/products", ["product_id"], lookups=["asin"])
     write_keyed(g.group_vertices(t.group_members), f"{root}/groups", ["group_name"])
     write_keyed(g.category_vertices(t.category_members), f"{root}/categories", ["category"])
     write_keyed(g.customer_vertices(t.reviews), f"{root}/reviewers", ["customer_id"])
     write_keyed(graph.group_links, f"{root}/product_groups", ["group_name", "product_id"])
     write_keyed(graph.category_links, f"{root}/product_categories", ["category", "product_id"])
-    write_keyed(graph.review_edges, f"{root}/reviews", ["product_id"])
+    write_keyed(graph.review_edges.withColumn("review_year", F.year("review_date")), f"{root}/reviews", ["product_id"],
+                lookups=["customer_id"], folders="review_year")
     write_keyed(graph.similar_edges, f"{root}/similar", ["src"])
     write_keyed(graph.copurchase_weights, f"{root}/copurchases", ["src", "dst"])
     write_keyed(graph.scores, f"{root}/product_scores", ["product_id"])

@@ -35,11 +35,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_keyed(df: DataFrame, path: str, key: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df``, range-partitioned and sorted on ``key`` when given."""
+def write_keyed(df: DataFrame, path: str, key: list[str] | None = None, lookups: Sequence[str] = (),
+                folders: str | None = None) -> None:
+    """Overwrite ``path`` with ``df``, range-partitioned and sorted on ``key`` when given.
+
+    Columns in ``lookups`` get Parquet bloom filters, so a search for single
+    values skips row groups although the table isn't sorted on them.  Each
+    value of the column ``folders`` gets a folder, which a filter on it prunes.
+    """
     if key:
-        df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *key).sortWithinPartitions(*key)
-    df.write.mode("overwrite").parquet(path)
+        order = [folders, *key] if folders else key
+        df = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
+    writer = df.write.mode("overwrite")
+    if lookups:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in lookups:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    (writer.partitionBy(folders) if folders else writer).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
