@@ -48,7 +48,7 @@ def intrinsic_scores(products: DataFrame, review_edges: DataFrame) -> DataFrame:
 HOT_DEGREE_FLOOR = 10_000
 
 
-def _hot_targets(edges: DataFrame, n: int, floor: int = HOT_DEGREE_FLOOR) -> DataFrame:
+def hot_targets(edges: DataFrame, n: int, floor: int = HOT_DEGREE_FLOOR) -> DataFrame:
     """Targets whose in-degree alone would overload one partition.
 
     A target is hot when it has more than ``max(floor, total / (2n))``
@@ -75,7 +75,7 @@ def propagate_cents(intrinsic: DataFrame, strong_edges: DataFrame, iterations: i
     spark = intrinsic.sparkSession
     n = shuffle_partitions(spark)
     edges = strong_edges.select("src", "dst", F.col("frequency").cast("long").alias("f"))
-    hot = F.broadcast(reliable_checkpoint(_hot_targets(edges, n, hot_floor)))
+    hot = F.broadcast(reliable_checkpoint(hot_targets(edges, n, hot_floor)))
     normal = (edges.join(hot, "dst", "left_anti").repartition(n, "dst")
               .persist(StorageLevel.MEMORY_AND_DISK))
     hot_edges = edges.join(hot, "dst", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)

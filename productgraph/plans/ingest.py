@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from productgraph import schemas
 from productgraph.operators import audit, scoring
 from productgraph.operators import graph as g
+from productgraph.operators.rescoring import changed_sources, rescore
 from productgraph.plans.graph import CatalogGraph
 from productgraph.session import job_dir, reliable_checkpoint
 from productgraph.sources import catalog_dump as dump
@@ -100,6 +101,7 @@ def _delta_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Co-purchase delta merge ------------------------------------------------------------
 
 MERGE_PARTS = ["pairs", "applied", "products"]
+SCORE_PARTS = ["rounds", "pairs"]
 
 
 def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -136,7 +138,11 @@ def merge_copurchase_delta(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def refresh_scores_with_delta(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rescore the catalog with the delta products, reviews and co-purchase pairs; replace the stored scores."""
+    """Rescore the catalog with the delta products, reviews and co-purchase pairs; replace the stored scores.
+
+    The pairs and the scores of every round are kept as a new version beside the
+    stored scores, so that the next refresh only rescores what changed since.
+    """
     root = out_dir or job_dir(spark, "catalog_graph", tables_dir)
     tables = load_catalog_tables(spark, tables_dir)
     lines = reliable_checkpoint(_lines(spark, tables_dir))
@@ -147,8 +153,19 @@ def refresh_scores_with_delta(spark: SparkSession, tables_dir: str, out_dir: str
                .unionByName(dump.parse_reviews(lines).drop("line_no", "file_name")))
     linked = reviews.join(g.product_ids(products), "product_id", "left_semi")
     weights = merge_copurchase_delta(spark, tables_dir, out_dir and f"{out_dir}/copurchase_weights")
-    scores = scoring.product_scores(products, linked, g.strong_copurchases(weights))
-    write_keyed(scores, f"{root}/product_scores", ["product_id"])
+    strong = reliable_checkpoint(g.strong_copurchases(weights))
+    intrinsic = reliable_checkpoint(scoring.intrinsic_cents(products, linked))
+    current = latest_version(spark, f"{root}/score_state", SCORE_PARTS)
+    if current is None:
+        rounds = rescore(None, intrinsic, strong)
+    else:
+        before, pairs = (read_stored(spark, version_path(f"{root}/score_state", current, part)) for part in SCORE_PARTS)
+        rounds = rescore(before, intrinsic, strong, changed_sources(pairs, strong))
+    for part, table, key in zip(SCORE_PARTS, (rounds, strong), ("product_id", "src")):
+        write_keyed(table, version_path(f"{root}/score_state", (current or 0) + 1, part), [key])
+    write_keyed(rounds.select("product_id", (F.get("rounds", F.lit(0)) / 100.0).alias("intrinsic_score"),
+                              (F.element_at("rounds", -1) / 100.0).alias("total_score")),
+                f"{root}/product_scores", ["product_id"])
     return read_stored(spark, f"{root}/product_scores", schemas.PRODUCT_SCORES)
 
 

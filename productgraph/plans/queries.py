@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from productgraph import schemas
-from productgraph.operators import audit, catalog, detail, recommendations, reviewers, scoring, trends
+from productgraph.operators import affinity, audit, catalog, detail, recommendations, reviewers, scoring, taste, trends
 from productgraph.operators import graph as g
 from productgraph.operators.requests import for_route, resolve_products
 from productgraph.plans.graph import CatalogGraph
@@ -106,6 +106,19 @@ def recommend_for_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.recommend_for_reviewers(graph.review_edges, graph.strong_edges, graph.products, graph.scores)
 
 
+def reviewer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return taste.reviewer_pairs(taste.product_ratings(_graph(spark, tables_dir).review_edges))
+
+
+def category_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    graph = _graph(spark, tables_dir)
+    return affinity.category_affinity(graph.copurchase_weights, graph.category_links)
+
+
+def product_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.product_bundles(_graph(spark, tables_dir).strong_edges)
+
+
 def group_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = _graph(spark, tables_dir)
     return trends.group_leaderboard(graph.group_links, graph.products, graph.scores)

@@ -484,6 +484,51 @@ SELECT query_id, kind, CAST(row_number() OVER (PARTITION BY query_id, kind ORDER
 FROM scored WHERE score >= 0.3 QUALIFY rank <= 3"""
 
 
+def _history_rounds() -> str:
+    """One statement for each round: scores of every snapshot from those of the round before."""
+    return "".join(f"""h{k + 1} AS (
+    SELECT x.snapshot, x.product_id,
+           x.i + coalesce((sum(e.frequency * p.t) + sum(e.frequency)) // (2 * sum(e.frequency)), 0) AS t
+    FROM h0 x LEFT JOIN reached e ON e.src = x.product_id AND e.snapshot = x.snapshot
+    LEFT JOIN h{k} p ON p.product_id = e.dst AND p.snapshot = e.snapshot
+    GROUP BY x.snapshot, x.product_id, x.i),
+""" for k in range(SCORE_ROUNDS))
+
+
+SCORE_HISTORY_SQL = _with(""",
+snaps AS (SELECT DISTINCT snapshot FROM copurchase_edges),
+reached AS (
+    SELECT s.snapshot, e.src, e.dst, count(*) AS frequency
+    FROM snaps s JOIN copurchase_edges e ON e.snapshot <= s.snapshot
+    WHERE e.src IN (SELECT product_id FROM prod) AND e.dst IN (SELECT product_id FROM prod)
+    GROUP BY ALL HAVING count(*) >= 2),
+h0 AS (SELECT snapshot, product_id, i, i AS t FROM snaps, intr),
+""" + _history_rounds().rstrip(",\n") + f"""
+SELECT snapshot, product_id, t / 100.0 AS total_score FROM h{SCORE_ROUNDS}""")
+CATEGORY_AFFINITY_SQL = _with(""",
+pairs AS (
+    SELECT a.category, b.category AS bought_with, sum(f.frequency) AS frequency
+    FROM freq f JOIN clinks a ON a.product_id = f.src JOIN clinks b ON b.product_id = f.dst GROUP BY ALL),
+starts AS (SELECT category, sum(frequency) AS n FROM freq JOIN clinks ON product_id = src GROUP BY ALL),
+ends AS (SELECT category, sum(frequency) AS n FROM freq JOIN clinks ON product_id = dst GROUP BY ALL)
+SELECT p.category, bought_with, CAST(frequency AS BIGINT) AS frequency,
+       CAST(frequency AS DOUBLE) * (SELECT sum(frequency) FROM freq) / (CAST(s.n AS DOUBLE) * e.n) AS lift
+FROM pairs p JOIN starts s ON s.category = p.category JOIN ends e ON e.category = p.bought_with""")
+PRODUCT_BUNDLES_SQL = _with(""",
+links AS (
+    SELECT least(src, dst) AS a, greatest(src, dst) AS b, sum(frequency) AS f FROM strong WHERE src <> dst GROUP BY ALL)
+SELECT x.a AS product_a, x.b AS product_b, y.b AS product_c, CAST(x.f + y.f + z.f AS BIGINT) AS frequency
+FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b""")
+REVIEWER_PAIRS_SQL = _with(""",
+rated AS (SELECT customer_id, product_id, avg(rating) AS r FROM rev WHERE rating IS NOT NULL GROUP BY ALL)
+SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, count(*) AS common,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN round(
+           (count(*) * sum(a.r * b.r) - sum(a.r) * sum(b.r))
+           / sqrt((count(*) * sum(a.r * a.r) - sum(a.r) ** 2) * (count(*) * sum(b.r * b.r) - sum(b.r) ** 2)), 6) END AS similarity
+FROM rated a JOIN rated b ON a.product_id = b.product_id AND a.customer_id < b.customer_id
+GROUP BY ALL HAVING count(*) >= 5""")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query stated here."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

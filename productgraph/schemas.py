@@ -50,3 +50,5 @@ REVIEW_EDGES = _schema(("product_id", L), ("customer_id", S), ("review_date", T.
 COPURCHASE_WEIGHTS = _schema(("src", L), ("dst", L), ("frequency", L))
 PRODUCT_SCORES = _schema(("product_id", L), ("intrinsic_score", D), ("total_score", D))
 REVIEWER_SCORES = _schema(("customer_id", S), ("score", D))
+SCORE_ROUNDS = _schema(("product_id", L), ("rounds", T.ArrayType(L)))
+SCORE_HISTORY = _schema(("snapshot", S), ("product_id", L), ("total_score", D))
