@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from productgraph.llm import byte_bpe
 from productgraph.llm.text_blocks import blocks
+from productgraph.llm.worker_memory import release_freed
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
@@ -45,6 +46,7 @@ def pack(documents: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_
         raise ValueError("a sequence's length must be a power of two")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed()
         bpe = byte_bpe.load(tokenizer)
         for batch in batches:
             for block in blocks(batch["text"]):
