@@ -5,9 +5,11 @@ import random
 
 from productgraph import schemas
 from productgraph.operators.affinity import category_affinity, product_bundles
+from productgraph.operators import taste
 from productgraph.operators.taste import product_ratings, reviewer_pairs
 from productgraph.plans.history import score_history
 from productgraph.plans.queries import propagate_scores
+from executed import most_rows
 from golden import write_tables
 
 
@@ -46,6 +48,29 @@ def test_likeness_of_ratings(spark):
     assert {tuple(r) for r in found.collect()} == {("A", "B", 5, 0.9), ("A", "C", 5, None), ("B", "C", 5, None)}
 
 
+def _in_common(given):
+    both = lambda a, b: sum(x is not None and y is not None for x, y in zip(given[a], given[b]))
+    return {(a, b): both(a, b) for a, b in itertools.combinations(sorted(given), 2) if both(a, b) >= 5}
+
+
+def test_pairs_of_short_and_long_lists(spark, monkeypatch):
+    """Reviewers with lists of all lengths, compared with a plain search."""
+    monkeypatch.setattr(taste, "LONG_LIST", 20, raising=False)
+    dice = random.Random(5)
+    given = {f"R{i}": [dice.randint(1, 5) if dice.random() < share else None for _ in range(40)]
+             for i, share in enumerate([0.15] * 12 + [0.3] * 8 + [0.9] * 4)}
+    assert {(r.customer_a, r.customer_b): r.common for r in reviewer_pairs(_reviews(spark, given)).collect()} == _in_common(given)
+
+
+def test_reviewers_with_little_in_common_are_not_looked_up(spark):
+    """Nearly half of all pairs have a product in common, but hardly any has five."""
+    dice = random.Random(6)
+    given = {f"R{i}": [4 if dice.random() < 0.06 else None for _ in range(200)] for i in range(200)}
+    found = reviewer_pairs(_reviews(spark, given))
+    assert {(r.customer_a, r.customer_b): r.common for r in found.collect()} == _in_common(given)
+    assert most_rows(found) < 20_000
+
+
 def test_scores_after_each_snapshot(spark, tmp_path):
     tables = write_tables(spark, str(tmp_path / "tables"))
     first = {(r.snapshot, r.product_id): r.total_score for r in score_history(spark, tables, str(tmp_path / "out")).collect()}
