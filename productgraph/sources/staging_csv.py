@@ -57,3 +57,9 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
         return F.when(F.col(name).eqNullSafe(NULL_TOKEN), None).otherwise(value).cast(kind)
 
     return df.select(*[typed(h, kind).alias(c) for h, c, kind in zip(header, ours, types)])
+
+
+def same_rows(written: DataFrame, read: DataFrame) -> bool:
+    """Whether both have the same rows, each as often.  Rows of both sides are counted in one shuffle."""
+    sides = written.withColumn("_side", F.lit(1)).union(read.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*written.columns).agg(F.sum("_side").alias("_more")).where("_more <> 0").isEmpty()

@@ -99,3 +99,10 @@ def test_edge_files_skip_comments_and_missing_paths(spark, tmp_path):
     assert sorted((r.snapshot, r.src, r.dst) for r in got.collect()) == [("0505", 1, 2), ("0505", 2, 2),
                                                                          ("0505", 3, 4)]
     assert read_edge_snapshots(spark, [str(tmp_path / "missing.txt")]).count() == 0
+
+
+def test_rows_count_as_often_as_they_occur(spark):
+    rows = lambda *found: spark.createDataFrame(found, "product_id long, group_name string")
+    assert staging_csv.same_rows(rows((1, "a"), (1, "a"), (2, None)), rows((2, None), (1, "a"), (1, "a")))
+    assert not staging_csv.same_rows(rows((1, "a"), (1, "a")), rows((1, "a")))
+    assert not staging_csv.same_rows(rows((1, "")), rows((1, None)))
