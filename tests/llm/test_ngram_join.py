@@ -1,6 +1,11 @@
 import random
 import re
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from productgraph.llm import ngram_join
 from productgraph.llm.components import components
 from productgraph.llm.ngram_join import keep_one, similar_groups
 
@@ -78,3 +83,22 @@ def test_large_family_of_copies_edited_in_different_places(spark):
     for words, percent in ((3, 90), (5, 80)):
         found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, percent).collect()
         assert sorted(map(tuple, found), key=str) == plain_groups(rows, words, percent)
+
+
+def test_only_texts_that_are_compared_travel(spark):
+    rows = [(i, " ".join(f"t{i}w{k}" for k in range(30))) for i in range(400)]
+    texts = spark.createDataFrame(rows, "row long, text string")
+    nodes = texts.select("row", F.col("row").alias("node"))
+    pairs = spark.createDataFrame([(3, 4)], "a long, b long")
+    packed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("binary")
+    def counted(texts: pa.Array) -> pa.Array:
+        packed.add(len(texts))
+        return ngram_join._packed.func(texts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_join, "_packed", counted)
+        found = ngram_join._similar(pairs, texts, nodes, 3).collect()
+    assert [tuple(r) for r in found] == [(3, 4, 0, 56)]
+    assert 2 <= packed.value <= 8
