@@ -63,3 +63,8 @@ def test_edited_versions_keep_the_shared_passage_once(spark):
     assert sum(len(text) for text in kept if "twice" not in text) == \
         sum(len(text) for i, text in rows if i != 10) - 5 * len(passage)
     assert sum("twice" in text for text in kept) == 1
+
+
+def test_texts_are_cut_once_though_the_result_is_filtered(documents):
+    found = without_repeats(documents, 40, keep_one=True).where("cut.n_removed < cut.n_bytes").select("cut.kept")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
