@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,3 +63,16 @@ def test_equal_texts_of_different_owners(pieces_path):
     [block] = blocks(pa.array(["some river runs past old mills"] * 200))
     ids, begin = MergeDropout(pieces_path, 0.1, 0).encode(block, np.arange(200, dtype=np.uint64))
     assert len({tuple(ids[a:b]) for a, b in zip(begin, begin[1:])}) > 50
+
+
+def test_decoding_takes_little_more_than_its_texts(pieces_path):
+    coder = MergeDropout(pieces_path, 0.0, 0)
+    text = "international rivers run past old mills " * 25
+    [ids] = encoded(coder, [text])
+    column = pa.array([ids, None, []] * 40_000, pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = coder.texts(column)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.to_pylist() == [text, "", ""] * 40_000
+    assert peak < 3 * found.nbytes
