stage_catalog_csv: count rows while they are written

Symptom: Every staged CSV folder was read twice, and once more each time the result was used.
Evidence: The files were parsed to compare them with their input and again to count their rows. On 4.8 million reviews and their catalog that made 31.7 million rows read, 490 MB of them from CSV and Parquet files, in 29 stages.
Fix: The write itself reports how many rows it wrote, in the stage it runs anyway. The comparison still covers every row and value, so the files hold just as many.
Effect: at 1 GB of input CPU 784 -> 836 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.62 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3606 -> 3555 s, shuffle 27.71 -> 27.71 GB, spill 0.00 -> 0.00 GB, read 44.46 -> 28.21 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 837 -> 776 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.42 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -285,13 +285,8 @@ def stage_catalog_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     for table, df in sources.items():
         cols = staging_csv.STAGING_TABLES[table][1]
         path = f"{root}/{table}"
-        staging_csv.write_csv(df, table, path)
-        back = staging_csv.read_csv(spark, table, path)
-        if not staging_csv.same_rows(df.select(*cols), back):
+        rows = staging_csv.write_csv(df, table, path)
+        if not staging_csv.same_rows(df.select(*cols), staging_csv.read_csv(spark, table, path)):
             raise ValueError(f"CSV round trip changed table {table}")
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"),
-                                                                              "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        counts.append((table, rows))
+    return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -11,7 +11,7 @@ all-digit ASINs keep their leading zeros.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,11 +37,14 @@ _OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, table: str, path: str) -> None:
-    """Overwrite ``path`` with ``df`` under the table's fixed header."""
+def write_csv(df: DataFrame, table: str, path: str) -> int:
+    """Overwrite ``path`` with ``df`` under the table's fixed header; returns how many rows were written."""
     header, ours, _ = STAGING_TABLES[table]
     renamed = df.select(*[F.col(c).alias(h) for c, h in zip(ours, header)])
-    renamed.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    written = Observation()
+    counted = renamed.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:

@@ -106,3 +106,25 @@ def test_rows_count_as_often_as_they_occur(spark):
     assert staging_csv.same_rows(rows((1, "a"), (1, "a"), (2, None)), rows((2, None), (1, "a"), (1, "a")))
     assert not staging_csv.same_rows(rows((1, "a"), (1, "a")), rows((1, "a")))
     assert not staging_csv.same_rows(rows((1, "")), rows((1, None)))
+
+
+def test_staged_files_are_read_once(spark, tmp_path, monkeypatch):
+    read, read_csv = spark.sparkContext.accumulator(0), staging_csv.read_csv
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def noted(*args):
+        df = read_csv(*args)
+        return df.mapInArrow(counted, df.schema)
+
+    monkeypatch.setattr(staging_csv, "read_csv", noted)
+    root = golden.write_tables(spark, str(tmp_path / "tables"))
+    spark.createDataFrame([(1, "Book"), (1, "Book"), (None, None), (2, "")], schemas.GROUP_MEMBERS).write.mode("overwrite").parquet(
+        f"{root}/group_members.parquet")
+    spark.createDataFrame([], schemas.SIMILAR_LINKS).write.mode("overwrite").parquet(f"{root}/similar_links.parquet")
+    got = {r.table_name: r.row_count for r in ingest.stage_catalog_csv(spark, root, str(tmp_path / "staged")).collect()}
+    assert got["product_groups"] == 4 and got["product_similar"] == 0
+    assert read.value == sum(got.values()) > 4
